@@ -44,11 +44,16 @@ def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     Each folder may be flat or partitioned by topic, kafkaPartition and
     timestamp_hour; the fixed schema types the partition values, so nothing is
     inferred.  Folders written under different checkpoints are read together
-    by passing them all.
+    by passing them all; each is scanned on its own (partition discovery
+    needs one root per scan) and the scans are unioned.
     """
     if not paths:
         raise ValueError("read_archive needs at least one archive folder")
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths).select(*ARCHIVE_SCHEMA.fieldNames())
+    parts = [spark.read.schema(ARCHIVE_SCHEMA).parquet(p).select(*ARCHIVE_SCHEMA.fieldNames()) for p in paths]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:

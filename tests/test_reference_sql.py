@@ -1,0 +1,64 @@
+"""Each batch job returns exactly the rows of its reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck_over, tables_dir
+from hourglass.operators import activity as act
+from hourglass.operators import offsets as off
+from hourglass.operators import parse as prs
+from hourglass.operators import quality as qual
+from hourglass.plans import batch
+from hourglass.sources import archive as arc
+
+CASES = {
+    "parse_activity": (batch.parse_activity, prs.PARSE_ACTIVITY_SQL),
+    "quarantine": (batch.malformed_line_quarantine, prs.QUARANTINE_SQL),
+    "activity_by_product": (batch.activity_by_product, act.ACTIVITY_BY_PRODUCT_SQL),
+    "visitors_by_product": (batch.visitors_by_product, act.VISITORS_BY_PRODUCT_SQL),
+    "batch_under_exposed": (batch.batch_under_exposed, act.batch_under_exposed_sql(batch.BATCH_AS_OF_S)),
+    "hourly_action_totals": (batch.hourly_action_totals, act.HOURLY_ACTION_TOTALS_SQL),
+    "daily_product_activity": (batch.daily_product_activity, act.DAILY_PRODUCT_ACTIVITY_SQL),
+    "unknown_action_report": (batch.unknown_action_report, act.UNKNOWN_ACTION_REPORT_SQL),
+    "file_activity_by_product": (
+        batch.file_activity_by_product,
+        act.file_activity_by_product_sql(prs.PARSED_LOG_LINES_SQL),
+    ),
+    "stored_view_conflicts": (batch.stored_view_conflicts, act.STORED_VIEW_CONFLICTS_SQL),
+    "batch_layer": (
+        lambda s, d: batch.batch_layer(s, d, show=False),
+        act.batch_layer_sql(batch.BATCH_AS_OF_S),
+    ),
+    "log_file_ingest": (batch.log_file_ingest, prs.PARSED_LOG_LINES_SQL),
+    "event_publish": (batch.event_publish, prs.published_messages_sql(prs.PARSED_LOG_LINES_SQL)),
+    "serving_layer_view": (batch.serving_layer_view, act.serving_layer_sql(prs.PARSED_ENVELOPES_SQL)),
+    "archive_offsets": (batch.archive_offsets, off.ARCHIVE_OFFSETS_SQL),
+    "resume_offsets": (batch.resume_offsets, off.RESUME_OFFSETS_SQL),
+    "consumer_lag": (batch.consumer_lag_by_partition, off.CONSUMER_LAG_SQL),
+    "archive_completeness": (
+        batch.archive_completeness_check,
+        off.archive_completeness_sql(prs.PARSED_ENVELOPES_SQL),
+    ),
+    "archive_duplicate_batches": (batch.archive_duplicate_batches, qual.ARCHIVE_DUPLICATE_BATCHES_SQL),
+    "compact_archive": (batch.compact_archive_job, arc.COMPACT_ARCHIVE_SQL),
+    "archive_product_cleanup": (batch.archive_product_cleanup, prs.ARCHIVE_PRODUCT_CLEANUP_SQL),
+    "repeated_message_report": (batch.repeated_message_report, qual.REPEATED_MESSAGE_REPORT_SQL),
+    "late_event_report": (batch.late_event_report, qual.late_event_report_sql(prs.PARSED_ENVELOPES_SQL)),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, scale):
+    folder = tables_dir(scale)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), duck_over(folder), sql)
+
+
+def test_repeated_messages_spans_offset_blocks(spark):
+    """Runs that cross an offset block boundary still find their first offset."""
+    folder = tables_dir("sf0.001")
+    env = spark.read.parquet(f"{folder}/weblog_envelopes.parquet")
+    small_blocks = qual.repeated_messages(env, block=7)
+    assert_same_rows(small_blocks, duck_over(folder), qual.REPEATED_MESSAGE_REPORT_SQL)
