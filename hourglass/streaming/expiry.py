@@ -6,10 +6,14 @@ stream: the log's append time (``log_ts``) when replaying a log, or the
 micro-batch's processing time in a live speed layer; the two agree to within
 one batch interval on live data.
 
-Counters use ``applyInPandasWithState``: the state function sees only the
-key's rows of the current micro-batch (bounded by the trigger's batch size),
-sorts them by arrival, and keeps (session start, last arrival, three counts).
-A processing-time timeout removes the state of a key idle for ``gap``.
+Counters use ``applyInPandasWithState``.  Python calls cost milliseconds
+each, so keys are grouped into hash buckets and the state function handles a
+whole bucket at once, vectorized: it sees only the bucket's rows of the
+current micro-batch (bounded by the trigger's batch size), sorts them by key
+and arrival, and keeps per key (session start, last arrival, three counts,
+last processing time).  Keys idle for ``gap`` of processing time are removed
+from the bucket's state, and a processing-time timeout removes the state of
+a bucket whose keys have all gone idle.
 
 Sketches cannot be opened in Python, so visitor expiry keeps no streaming
 state: each micro-batch stores per-key *fragments* -- a visitor sketch with
@@ -21,10 +25,12 @@ batch order.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,17 +41,23 @@ from hourglass.operators.sketches import visitor_sketch
 from hourglass.schemas import KEY
 from hourglass.streaming.common import IDLE_TIMEOUT_MS, write_batch_partition
 
+from pyspark import cloudpickle
+
+# The state function and its helpers travel to the Python workers by value,
+# so executors need numpy, pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARRIVAL_BUCKET_US = 60 * 1_000_000
 
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("session_start_us", T.LongType()),
-        T.StructField("last_arrival_us", T.LongType()),
-        T.StructField("purchase_count", T.LongType()),
-        T.StructField("add_to_cart_count", T.LongType()),
-        T.StructField("page_view_count", T.LongType()),
-    ]
-)
+# Keys are grouped into this many hash buckets for the state function: one
+# Python call per bucket and micro-batch instead of one per key.
+STATE_BUCKETS = 512
+
+# State of one bucket: its live keys as an Arrow IPC stream (columns below).
+SESSION_STATE = T.StructType([T.StructField("keys", T.BinaryType())])
+_STATE_COLUMNS = ("product", "timestamp_hour", "session_start_us", "last_arrival_us",
+                  "purchase_count", "add_to_cart_count", "page_view_count", "seen_ms")
+
 SESSION_OUTPUT = T.StructType(
     [
         T.StructField("product", T.StringType()),
@@ -66,56 +78,111 @@ FRAGMENT_SCHEMA = T.StructType(
     ]
 )
 
+_COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
+
+
+def _dump(keys: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(keys[list(_STATE_COLUMNS)], preserve_index=False)
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _load(blob: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(pa.py_buffer(blob)).read_all().to_pandas()
+
+
+def advance_sessions(old: pd.DataFrame, new: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """Fold one micro-batch of rows into the keys' sessions; one row per key touched.
+
+    ``old`` holds the live keys (product, timestamp_hour, session_start_us,
+    last_arrival_us, three counts); ``new`` the batch's rows (product,
+    timestamp_hour, action, arrival_us).  Within a key, a row arriving more
+    than ``gap_us`` after the previous one opens a new session, as does the
+    first row when the stored session ended more than ``gap_us`` before it.
+    """
+    key = ["product", "timestamp_hour"]
+    rows = new.sort_values([*key, "arrival_us"], kind="stable").reset_index(drop=True)
+    same_key = (rows["product"].eq(rows["product"].shift())) & (rows["timestamp_hour"].eq(rows["timestamp_hour"].shift()))
+    gap_break = same_key & (rows["arrival_us"] - rows["arrival_us"].shift() > gap_us)
+    rows["segment"] = (~same_key | gap_break).cumsum()
+    rows["gap_break"] = gap_break
+    for name, action in zip(_COUNTS, ("purchase", "add_to_cart", "page_view")):
+        rows[name] = (rows["action"] == action).astype("int64")
+    per_key = rows.groupby(key, sort=False).agg(
+        last_segment=("segment", "max"), broken=("gap_break", "any"), first_arrival=("arrival_us", "min")
+    )
+    rows = rows.join(per_key, on=key)
+    tail = rows[rows["segment"] == rows["last_segment"]]
+    fresh = tail.groupby(key, sort=False).agg(
+        session_start_us=("arrival_us", "min"),
+        last_arrival_us=("arrival_us", "max"),
+        purchase_count=("purchase_count", "sum"),
+        add_to_cart_count=("add_to_cart_count", "sum"),
+        page_view_count=("page_view_count", "sum"),
+    )
+    fresh = fresh.join(per_key[["broken", "first_arrival"]])
+    if len(old):
+        prior = old.set_index(key)[["session_start_us", "last_arrival_us", *_COUNTS]].add_prefix("old_")
+        fresh = fresh.join(prior)
+        carry = (
+            fresh["old_last_arrival_us"].notna()
+            & ~fresh["broken"]
+            & (fresh["first_arrival"] - fresh["old_last_arrival_us"] <= gap_us)
+        )
+        for name in _COUNTS:
+            fresh[name] = fresh[name] + np.where(carry, fresh[f"old_{name}"].fillna(0), 0).astype("int64")
+        fresh["session_start_us"] = np.where(carry, fresh["old_session_start_us"], fresh["session_start_us"]).astype(
+            "int64"
+        )
+    return fresh.reset_index()[[*key, "session_start_us", "last_arrival_us", *_COUNTS]]
+
 
 def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
-    """The per-key state function of idle-expiring counters."""
+    """The state function of idle-expiring counters, called once per key bucket and micro-batch.
+
+    Keys idle for ``gap_ms`` of processing time are dropped from the bucket's
+    state; a bucket whose keys are all idle times out and its state is removed.
+    """
     gap_us = gap_ms * 1000
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        order = np.argsort(rows["arrival_us"].to_numpy(np.int64), kind="stable")
-        arrival = rows["arrival_us"].to_numpy(np.int64)[order]
-        action = rows["action"].to_numpy(object)[order]
-        breaks = np.flatnonzero(np.diff(arrival) > gap_us) + 1
-        if state.exists:
-            start_us, last_us, p, a, v = state.get
-            fresh = arrival[0] - last_us > gap_us
-        else:
-            start_us, p, a, v, fresh = 0, 0, 0, 0, True
-        first = int(breaks[-1]) if len(breaks) else 0
-        tail = action[first:]
-        dp, da, dv = (int(np.count_nonzero(tail == name)) for name in ("purchase", "add_to_cart", "page_view"))
-        if len(breaks) or fresh:
-            start_us, p, a, v = int(arrival[first]), dp, da, dv
-        else:
-            p, a, v = p + dp, a + da, v + dv
-        state.update((int(start_us), int(arrival[-1]), int(p), int(a), int(v)))
+        now_ms = state.getCurrentProcessingTimeMs()
+        new = pd.concat(list(batches), ignore_index=True)
+        old = _load(state.get[0]) if state.exists else pd.DataFrame(columns=list(_STATE_COLUMNS))
+        old = old[old["seen_ms"].astype("int64") >= now_ms - gap_ms]
+        touched = advance_sessions(old, new, gap_us)
+        touched["seen_ms"] = np.int64(now_ms)
+        key = ["product", "timestamp_hour"]
+        kept = old.merge(touched[key], on=key, how="left", indicator=True)
+        kept = kept[kept["_merge"] == "left_only"].drop(columns="_merge")
+        live = pd.concat([kept, touched], ignore_index=True) if len(kept) else touched
+        state.update((_dump(live),))
         state.setTimeoutDuration(gap_ms)
-        yield pd.DataFrame(
-            {
-                "product": [key[0]],
-                "timestamp_hour": [key[1]],
-                "purchase_count": [p],
-                "add_to_cart_count": [a],
-                "page_view_count": [v],
-                "session_start_us": [int(start_us)],
-            }
-        )
+        yield touched[[f.name for f in SESSION_OUTPUT.fields]]
 
     return step
 
 
-def expiring_activity(parsed: DataFrame, arrival: str = "log_ts", gap_ms: int = IDLE_TIMEOUT_MS) -> DataFrame:
+def expiring_activity(
+    parsed: DataFrame, arrival: str = "log_ts", gap_ms: int = IDLE_TIMEOUT_MS, buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """Running counts per key over its current session only, as an update stream.
 
     ``parsed`` needs the key, ``action`` and the timestamp column ``arrival``.
-    Only those columns are sent to Python.
+    Only those columns are sent to Python, grouped by a hash bucket of the key.
     """
-    slim = parsed.select(*KEY, "action", F.unix_micros(F.col(arrival)).alias("arrival_us"))
-    return slim.groupBy(*KEY).applyInPandasWithState(
+    slim = parsed.select(
+        F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).alias("_bucket"),
+        *KEY,
+        "action",
+        F.unix_micros(F.col(arrival)).alias("arrival_us"),
+    )
+    return slim.groupBy("_bucket").applyInPandasWithState(
         session_counter(gap_ms),
         SESSION_OUTPUT,
         SESSION_STATE,
