@@ -37,7 +37,7 @@ def strip_byte_order_mark(c: Column) -> Column:
 
 
 def strip_trailing_tabs(c: Column) -> Column:
-    """Drop every trailing tab, which the original splitter ignored."""
+    """Drop every trailing tab; trailing empty fields do not count as fields."""
     return F.rtrim(c, F.lit("\t"))
 
 

@@ -1,4 +1,4 @@
-"""Per-key activity aggregates of the batch layer (A1, A2, P5, F2 and site/day rollups).
+"""Per-key activity aggregates of the batch layer, its look-back, and site and day rollups.
 
 Every aggregate is a single ``groupBy`` whose counters are algebraic, so Spark
 combines them map-side before the shuffle: a hot product costs one partial
@@ -37,7 +37,7 @@ def lookback_start_ms(as_of_s: int, lookback_s: int = LOOKBACK_S) -> int:
 
 
 def recent_activity(activity: DataFrame, as_of_s: int, lookback_s: int = LOOKBACK_S) -> DataFrame:
-    """Rows whose hour began at most ``lookback_s`` before ``as_of_s`` (P5).
+    """Rows whose hour began at most ``lookback_s`` before ``as_of_s``.
 
     Inclusive, tested on the start of the hour, with no upper bound, so future
     hours pass.  The bound is a literal, so on a partitioned archive it prunes
@@ -47,7 +47,7 @@ def recent_activity(activity: DataFrame, as_of_s: int, lookback_s: int = LOOKBAC
 
 
 def activity_by_product(activity: DataFrame) -> DataFrame:
-    """Purchases, cart adds and page views per product and hour (A1).
+    """Purchases, cart adds and page views per product and hour.
 
     Other actions count nowhere but still make their key's row; repeats count
     each time.
@@ -56,17 +56,17 @@ def activity_by_product(activity: DataFrame) -> DataFrame:
 
 
 def visitors_by_product(activity: DataFrame) -> DataFrame:
-    """Exact distinct visitors per product and hour over all actions (A2)."""
+    """Exact distinct visitors per product and hour over all actions."""
     return activity.groupBy(*KEY).agg(distinct_visitors())
 
 
 def activity_and_visitors(activity: DataFrame) -> DataFrame:
-    """A1 and A2 in one aggregation: one scan and one distinct rewrite."""
+    """Action counts and exact visitors in one aggregation: one scan and one distinct rewrite."""
     return activity.groupBy(*KEY).agg(*action_counts(), distinct_visitors())
 
 
 def with_under_exposed(counts: DataFrame) -> DataFrame:
-    """Add page views per purchase (F2): integer division, 0 without purchases."""
+    """Add page views per purchase: integer division, 0 without purchases."""
     return counts.withColumn("under_exposed", under_exposed())
 
 
@@ -114,19 +114,19 @@ def stored_view_conflicts(view: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the counters, shared by the queries below.
+# Expected-result SQL (DuckDB) of the counters, shared by the queries below.
 _COUNTS_SQL = """
 count_if(action = 'purchase') AS purchase_count,
 count_if(action = 'add_to_cart') AS add_to_cart_count,
 count_if(action = 'page_view') AS page_view_count"""
 
-# Reference SQL: activity_by_product over the whole archive.
+# Expected-result SQL: activity_by_product over the whole archive.
 ACTIVITY_BY_PRODUCT_SQL = f"""
 SELECT product, timestamp_hour, {_COUNTS_SQL}
 FROM activity_archive GROUP BY product, timestamp_hour
 """
 
-# Reference SQL: exact visitors per product and hour over the whole archive.
+# Expected-result SQL: exact visitors per product and hour over the whole archive.
 VISITORS_BY_PRODUCT_SQL = """
 SELECT product, timestamp_hour, count(DISTINCT visitor) AS unique_visitors
 FROM activity_archive GROUP BY product, timestamp_hour
@@ -134,7 +134,7 @@ FROM activity_archive GROUP BY product, timestamp_hour
 
 
 def batch_under_exposed_sql(as_of_s: int) -> str:
-    """Reference SQL: counts and views per purchase over the recent archive."""
+    """Expected-result SQL: counts and views per purchase over the recent archive."""
     return f"""
 SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS under_exposed
 FROM (SELECT product, timestamp_hour, {_COUNTS_SQL}
@@ -144,7 +144,7 @@ FROM (SELECT product, timestamp_hour, {_COUNTS_SQL}
 
 
 def batch_layer_sql(as_of_s: int) -> str:
-    """Reference SQL: counts and exact visitors over the recent archive."""
+    """Expected-result SQL: counts and exact visitors over the recent archive."""
     return f"""
 SELECT product, timestamp_hour, {_COUNTS_SQL}, count(DISTINCT visitor) AS unique_visitors
 FROM activity_archive WHERE timestamp_hour >= {lookback_start_ms(as_of_s)}
@@ -152,7 +152,7 @@ GROUP BY product, timestamp_hour
 """
 
 
-# Reference SQL: site-wide totals per hour.
+# Expected-result SQL: site-wide totals per hour.
 HOURLY_ACTION_TOTALS_SQL = f"""
 SELECT timestamp_hour, {_COUNTS_SQL},
        count_if(action NOT IN ('purchase', 'add_to_cart', 'page_view')) AS other_actions,
@@ -160,14 +160,14 @@ SELECT timestamp_hour, {_COUNTS_SQL},
 FROM activity_archive GROUP BY timestamp_hour
 """
 
-# Reference SQL: per product and UTC day.
+# Expected-result SQL: per product and UTC day.
 DAILY_PRODUCT_ACTIVITY_SQL = f"""
 SELECT product, timestamp_hour // 86400000 * 86400000 AS day, {_COUNTS_SQL},
        count(DISTINCT visitor) AS unique_visitors
 FROM activity_archive GROUP BY ALL
 """
 
-# Reference SQL: unknown actions of the archive.
+# Expected-result SQL: unknown actions of the archive.
 UNKNOWN_ACTION_REPORT_SQL = """
 SELECT action, count(*) AS rows, min(timestamp_hour) AS first_hour, max(timestamp_hour) AS last_hour
 FROM activity_archive
@@ -175,7 +175,7 @@ WHERE action NOT IN ('purchase', 'add_to_cart', 'page_view')
 GROUP BY action
 """
 
-# Reference SQL: keys of the stored view written more than once.
+# Expected-result SQL: keys of the stored view written more than once.
 STORED_VIEW_CONFLICTS_SQL = """
 SELECT product, timestamp_hour, count(*) AS rows,
        count(DISTINCT (purchase_count, add_to_cart_count, page_view_count)) AS versions
@@ -184,7 +184,7 @@ FROM product_activity_prior GROUP BY product, timestamp_hour HAVING count(*) > 1
 
 
 def file_activity_by_product_sql(parsed_log_lines_sql: str) -> str:
-    """Reference SQL: counts and exact visitors per product and hour of the log files."""
+    """Expected-result SQL: counts and exact visitors per product and hour of the log files."""
     return f"""
 SELECT product, timestamp_hour, {_COUNTS_SQL}, count(DISTINCT visitor) AS unique_visitors
 FROM ({parsed_log_lines_sql}) GROUP BY product, timestamp_hour
@@ -192,7 +192,7 @@ FROM ({parsed_log_lines_sql}) GROUP BY product, timestamp_hour
 
 
 def serving_layer_sql(parsed_envelopes_sql: str, topic: str = "web-activity") -> str:
-    """Reference SQL: counts and views per purchase over the archive and the unarchived log."""
+    """Expected-result SQL: counts and views per purchase over the archive and the unarchived log."""
     return f"""
 WITH done AS (
   SELECT topic, "kafkaPartition" AS "partition", max("untilOffset") AS u

@@ -1,4 +1,4 @@
-"""Parsing wire lines into activity rows (P1-P4, P2 quarantine, log-file lines).
+"""Parsing wire lines into activity rows: log messages, their quarantine, archive rows, log-file lines.
 
 All of it is narrow (no shuffle): each message is parsed where it is read,
 so parsing pipelines with the scan inside one codegen stage.
@@ -32,7 +32,7 @@ def _with_fields(df: DataFrame, raw: Column, clean: Column) -> DataFrame:
 
 
 def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse log messages into activity rows that keep their log position (P1, P2, P3).
+    """Parse log messages into activity rows that keep their log position.
 
     A value parses when, less one trailing ``\\r\\n``/``\\n`` and then its
     trailing tabs, it has exactly seven tab-separated fields and the first is
@@ -61,7 +61,7 @@ def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def to_archive_rows(parsed: DataFrame) -> DataFrame:
-    """Flatten parsed, positioned activity into the 11 archive columns (P3, P4).
+    """Flatten parsed, positioned activity into the 11 archive columns.
 
     ``fromOffset`` is the message's own offset and ``untilOffset`` one past it,
     so the highest ``untilOffset`` of a partition is exactly where to resume.
@@ -96,8 +96,8 @@ def parse_log_lines(lines: DataFrame, path_suffix: str | None = ".tsv") -> DataF
     )
 
 
-# Reference SQL (DuckDB dialect) for the parsed log messages, over a view named
-# ``weblog_envelopes``; other reference queries build on it.
+# Expected-result SQL (DuckDB dialect) for the parsed log messages, over a view named
+# ``weblog_envelopes``; the other expected-result queries build on it.
 PARSED_ENVELOPES_SQL = """
 SELECT topic, "partition", "offset", log_ts,
        TRY_CAST(f[1] AS BIGINT) AS timestamp_ms,
@@ -114,14 +114,14 @@ WHERE len(f) = 7
   AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
 """
 
-# Reference SQL for the columns and rows of parse_activity.
+# Expected-result SQL for the columns and rows of parse_activity.
 PARSE_ACTIVITY_SQL = f"""
 SELECT topic, "partition", "offset", timestamp_ms, timestamp_hour,
        referrer, action, "prevPage", visitor, page, product
 FROM ({PARSED_ENVELOPES_SQL})
 """
 
-# Reference SQL for malformed_line_quarantine.
+# Expected-result SQL for malformed_line_quarantine.
 QUARANTINE_SQL = """
 SELECT topic, "partition", "offset", value,
        CASE WHEN value IS NULL THEN 'null'
@@ -136,7 +136,7 @@ WHERE value IS NULL OR len(f) <> 7
    OR TRY_CAST(f[1] AS BIGINT) IS NULL
 """
 
-# Reference SQL for the parsed edge-host log lines (paths ending '.tsv').
+# Expected-result SQL for the parsed edge-host log lines (paths ending '.tsv').
 PARSED_LOG_LINES_SQL = """
 SELECT path, line_no,
        TRY_CAST(f[1] AS BIGINT) AS timestamp_ms,
@@ -155,7 +155,7 @@ WHERE len(f) = 7
 
 
 def published_messages_sql(parsed_log_lines_sql: str, topic: str = "web-activity") -> str:
-    """Reference SQL: the keyless wire-line messages published for parsed log lines."""
+    """Expected-result SQL: the keyless wire-line messages published for parsed log lines."""
     return f"""
 SELECT '{topic}' AS topic, CAST(NULL AS VARCHAR) AS key,
        concat_ws(chr(9), CAST(timestamp_ms AS VARCHAR), referrer, action, "prevPage", visitor, page, product)
@@ -164,7 +164,7 @@ FROM ({parsed_log_lines_sql})
 """
 
 
-# Reference SQL: archive rows with one line ending removed from product.
+# Expected-result SQL: archive rows with one line ending removed from product.
 ARCHIVE_PRODUCT_CLEANUP_SQL = """
 SELECT timestamp_hour, referrer, action, "prevPage", page, visitor,
        regexp_replace(product, '\\r?\\n$', '') AS product,

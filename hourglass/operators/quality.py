@@ -84,14 +84,14 @@ def late_event_report(envelopes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): archived messages stored more than once.
+# Expected-result SQL (DuckDB): archived messages stored more than once.
 ARCHIVE_DUPLICATE_BATCHES_SQL = """
 SELECT topic, "kafkaPartition", "fromOffset", count(*) AS copies
 FROM activity_archive WHERE "fromOffset" IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
 """
 
-# Reference SQL: producer retries with the start of their run.
+# Expected-result SQL: producer retries with the start of their run.
 REPEATED_MESSAGE_REPORT_SQL = """
 WITH flagged AS (
   SELECT topic, "partition", "offset",
@@ -108,7 +108,7 @@ SELECT topic, "partition", "offset", first_offset FROM runs WHERE is_copy
 
 
 def late_event_report_sql(parsed_envelopes_sql: str) -> str:
-    """Reference SQL: parsed messages per topic and lateness in hours."""
+    """Expected-result SQL: parsed messages per topic and lateness in hours."""
     return f"""
 SELECT topic,
        (epoch_us(log_ts) // 1000 - (epoch_us(log_ts) // 1000) % 3600000) // 3600000

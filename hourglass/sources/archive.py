@@ -1,4 +1,4 @@
-"""Writing and maintaining the activity archive (S4, compaction, product repair).
+"""Writing and maintaining the activity archive: streaming append, compaction, product repair.
 
 The archive is Parquet partitioned by ``topic / kafkaPartition /
 timestamp_hour``.  Streaming ingest appends through Spark's file sink, whose
@@ -17,24 +17,41 @@ from pyspark.sql.streaming import StreamingQuery
 from hourglass.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITION_COLUMNS
 
 
-def _folder_clustered(rows: DataFrame, files_per_folder: int) -> DataFrame:
-    """Cluster rows by archive folder so each folder is written by few tasks.
+# Rows per output file when rewriting the archive; a folder with more rows is
+# written as several files by several tasks.
+TARGET_ROWS_PER_FILE = 4_000_000
 
-    ``files_per_folder`` > 1 spreads one folder over that many tasks by a hash
-    of the row, which stays deterministic when a task is retried.
+
+def _folder_clustered(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
+    """Cluster rows by archive folder so that each output file is written by one task.
+
+    A folder gets ``ceil(rows / target_rows_per_file)`` files: the row counts
+    per folder are a small table (one row per folder) joined back, and a hash
+    of the whole row picks the file, which stays the same when a task is
+    retried.  A hot log partition therefore spreads over many tasks instead of
+    landing in one.
     """
-    cols = [F.col(c) for c in ARCHIVE_PARTITION_COLUMNS]
-    if files_per_folder > 1:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]), F.lit(files_per_folder))
-        return rows.repartition(*cols, spread)
-    return rows.repartition(*cols)
+    folder = [F.col(c) for c in ARCHIVE_PARTITION_COLUMNS]
+    sizes = rows.groupBy(*folder).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("long").alias("_files")
+    )
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]), F.col("_files"))
+    return (
+        rows.join(sizes, list(ARCHIVE_PARTITION_COLUMNS))
+        .withColumn("_file", spread)
+        .repartition(*folder, F.col("_file"))
+        .select(*ARCHIVE_COLUMNS)
+    )
 
 
-def write_archive(rows: DataFrame, path: str, files_per_folder: int = 1, mode: str = "append") -> None:
+def write_archive(
+    rows: DataFrame, path: str, target_rows_per_file: int = TARGET_ROWS_PER_FILE, mode: str = "append"
+) -> None:
     """Write archive rows (batch) partitioned by topic, kafkaPartition and timestamp_hour."""
     (
-        _folder_clustered(rows.select(*ARCHIVE_COLUMNS), files_per_folder)
+        _folder_clustered(rows.select(*ARCHIVE_COLUMNS), target_rows_per_file)
         .write.mode(mode)
+        .option("maxRecordsPerFile", target_rows_per_file)
         .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
         .parquet(path)
     )
@@ -47,14 +64,14 @@ def start_archive_sink(
     trigger: dict,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream of archive rows to ``path`` (S4), exactly once per micro-batch.
+    """Append a stream of archive rows to ``path``, exactly once per micro-batch.
 
-    Rows are clustered by folder before writing so a micro-batch produces one
-    file per folder instead of one per folder per input partition.
+    No shuffle: a Kafka source already reads each log partition in its own
+    task, so a micro-batch writes about one file per folder; the small files
+    that accumulate are merged later by :func:`compact_archive`.
     """
     writer = (
         rows.select(*ARCHIVE_COLUMNS)
-        .repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS])
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
@@ -67,14 +84,14 @@ def start_archive_sink(
     return writer.start()
 
 
-def compact_archive(archive: DataFrame, target: str, files_per_folder: int = 1) -> None:
+def compact_archive(archive: DataFrame, target: str, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
     """Rewrite ``archive`` into ``target`` with few large files per folder.
 
     Every row is kept as it is (repeats, nulls); only the file layout changes.
     ``target`` must be a new folder: the old folder stays intact until readers
     switch over, so they see old files or new ones, never both.
     """
-    write_archive(archive, target, files_per_folder=files_per_folder, mode="errorifexists")
+    write_archive(archive, target, target_rows_per_file=target_rows_per_file, mode="errorifexists")
 
 
 def strip_product_line_ending(archive: DataFrame) -> DataFrame:
@@ -88,10 +105,14 @@ def strip_product_line_ending(archive: DataFrame) -> DataFrame:
     return archive.withColumn("product", strip_line_ending(F.col("product"))).select(*ARCHIVE_COLUMNS)
 
 
-def repair_archive_products(archive: DataFrame, target: str, files_per_folder: int = 1) -> None:
+def repair_archive_products(
+    archive: DataFrame, target: str, target_rows_per_file: int = TARGET_ROWS_PER_FILE
+) -> None:
     """Write the archive with repaired product spellings into the new folder ``target``."""
-    write_archive(strip_product_line_ending(archive), target, files_per_folder=files_per_folder, mode="errorifexists")
+    write_archive(
+        strip_product_line_ending(archive), target, target_rows_per_file=target_rows_per_file, mode="errorifexists"
+    )
 
 
-# Reference SQL (DuckDB): compaction keeps exactly the rows of the archive.
+# Expected-result SQL (DuckDB): compaction keeps exactly the rows of the archive.
 COMPACT_ARCHIVE_SQL = "SELECT * FROM activity_archive"

@@ -1,4 +1,4 @@
-"""The stored hourly view written by the batch layer (S5) and its refresh.
+"""The stored hourly view written by the batch layer, and its refresh.
 
 The view is Parquet partitioned by ``timestamp_hour``.  Writes use dynamic
 partition overwrite: exactly the hours present in the new rows are replaced

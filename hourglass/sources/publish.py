@@ -1,4 +1,4 @@
-"""Publishing events to a log topic as keyless wire lines (P6, S6).
+"""Publishing events to a log topic as keyless wire lines.
 
 With a broker, messages go through Spark's Kafka sink with ``acks=all``
 (acknowledged by all in-sync replicas).  Without one, the same lines are

@@ -39,7 +39,7 @@ def read_batch_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
-    """The activity archive (S3): one or more archive folders read as one table.
+    """The activity archive: one or more archive folders read as one table.
 
     Each folder may be flat or partitioned by topic, kafkaPartition and
     timestamp_hour; the fixed schema types the partition values, so nothing is

@@ -1,4 +1,4 @@
-"""Idle expiry: running state that forgets a key after 120 minutes without input (T3).
+"""Idle expiry: running state that forgets a key after 120 minutes without input.
 
 A key (product, hour) restarts from zero when a message arrives more than
 ``gap`` after the key's previous message.  *Arrival* is a column of the
@@ -255,7 +255,7 @@ def read_fragments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def idle_expiry_sql(parsed_envelopes_sql: str, topic: str = "web-activity", gap_ms: int = IDLE_TIMEOUT_MS) -> str:
-    """Reference SQL (DuckDB): counts of each key's last session by append-time gaps."""
+    """Expected-result SQL (DuckDB): counts of each key's last session by append-time gaps."""
     return f"""
 WITH p AS (
   SELECT * FROM ({parsed_envelopes_sql}) WHERE topic = '{topic}'

@@ -1,4 +1,4 @@
-"""Running per-key totals and visitor sketches held in Spark's state store (T1, T2).
+"""Running per-key totals and visitor sketches held in Spark's state store.
 
 Both are plain streaming aggregations in update mode: each micro-batch's rows
 are combined map-side, shuffled once on the key, and merged into the stored
@@ -44,12 +44,12 @@ VISITORS_SCHEMA = T.StructType(
 
 
 def running_activity(parsed: DataFrame) -> DataFrame:
-    """Running action totals and views per purchase per key (T1, F2), as an update stream."""
+    """Running action totals and views per purchase per key, as an update stream."""
     return parsed.groupBy(*KEY).agg(*action_counts()).withColumn("under_exposed", under_exposed())
 
 
 def running_visitors(parsed: DataFrame) -> DataFrame:
-    """Running visitor estimate per key from a sketch kept as state (T2, A4-A6)."""
+    """Running visitor estimate per key from a sketch kept as state."""
     return parsed.groupBy(*KEY).agg(F.hll_sketch_estimate(visitor_sketch()).alias("unique_visitors"))
 
 
@@ -93,7 +93,7 @@ def _run_to_latest(spark: SparkSession, updates: DataFrame, schema: T.StructType
 def running_activity_job(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Stream the topic's log through T1 and return the latest emitted row per key."""
+    """Stream the topic's log through the running totals and return the latest row per key."""
     updates = running_activity(_parsed_stream(spark, tables_dir, topic, max_files_per_trigger))
     return _run_to_latest(spark, updates, COUNTS_SCHEMA, "running-activity")
 
@@ -101,7 +101,7 @@ def running_activity_job(
 def running_visitors_job(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Stream the topic's log through T2 and return the latest estimate per key."""
+    """Stream the topic's log through the running sketches and return the latest estimate per key."""
     updates = running_visitors(_parsed_stream(spark, tables_dir, topic, max_files_per_trigger))
     return _run_to_latest(spark, updates, VISITORS_SCHEMA, "running-visitors")
 
@@ -147,7 +147,7 @@ def stream_batch_reconciliation_job(
 
 
 def running_activity_sql(parsed_envelopes_sql: str, topic: str = DEFAULT_TOPIC) -> str:
-    """Reference SQL (DuckDB): final running totals equal batch counts of the topic's parsed messages."""
+    """Expected-result SQL (DuckDB): final running totals equal batch counts of the topic's parsed messages."""
     return f"""
 SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS under_exposed
 FROM (SELECT product, timestamp_hour,
@@ -160,7 +160,7 @@ FROM (SELECT product, timestamp_hour,
 
 
 def reconciliation_sql(parsed_envelopes_sql: str, topic: str = DEFAULT_TOPIC) -> str:
-    """Reference SQL: a correct speed layer has a zero diff for every key of the topic."""
+    """Expected-result SQL: a correct speed layer has a zero diff for every key of the topic."""
     return f"""
 SELECT product, timestamp_hour, CAST(0 AS BIGINT) AS purchase_diff,
        CAST(0 AS BIGINT) AS add_to_cart_diff, CAST(0 AS BIGINT) AS page_view_diff

@@ -1,4 +1,4 @@
-"""Each batch job returns exactly the rows of its reference SQL over the same tables."""
+"""Each batch job returns exactly the rows of its expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     folder = tables_dir(scale)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck_over(folder), sql)

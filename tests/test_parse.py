@@ -96,3 +96,19 @@ def test_encode_then_parse_round_trip(spark, events):
     )
     back = parse_envelopes(msgs).select(*[c.split()[0] for c in cols.split(", ")])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(events, key=repr)
+
+
+def test_kafka_options():
+    import json
+
+    from hourglass.operators.offsets import kafka_starting_offsets
+    from hourglass.sources.event_stream import kafka_read_options
+    from hourglass.sources.publish import kafka_write_options
+
+    plan = [{"partition": 0, "start_offset": 1000}, {"partition": 1, "start_offset": -2}]
+    offsets = kafka_starting_offsets(plan, "web-activity")
+    assert json.loads(offsets) == {"web-activity": {"0": 1000, "1": -2}}
+    read = kafka_read_options("broker:9092", "web-activity", offsets)
+    assert read["subscribe"] == "web-activity" and read["startingOffsets"] == offsets
+    assert kafka_read_options("broker:9092", "web-activity")["startingOffsets"] == "earliest"
+    assert kafka_write_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}

@@ -67,3 +67,15 @@ def test_publish_then_ingest_changes_nothing(spark, scratch):
     original = batch.log_file_ingest(spark, folder).drop("path", "line_no")
     assert rows(again) == rows(original)
     assert rows(activity_by_product(again)) == rows(activity_by_product(original))
+
+
+def test_hot_folders_spread_over_several_files(spark, scratch):
+    source = tables.archive(spark, tables_dir("sf0.001"))
+    out = f"{scratch}/spread"
+    write_archive(source, out, target_rows_per_file=3)
+    assert rows(tables.read_archive(spark, out)) == rows(source)
+    biggest = source.groupBy("topic", "kafkaPartition", "timestamp_hour").count().agg(F.max("count")).first()[0]
+    per_folder = {}
+    for f in glob.glob(f"{out}/**/*.parquet", recursive=True):
+        per_folder[os.path.dirname(f)] = per_folder.get(os.path.dirname(f), 0) + 1
+    assert max(per_folder.values()) >= -(-biggest // 3) > 1
