@@ -63,16 +63,21 @@ def start_archive_sink(
     checkpoint: str,
     trigger: dict,
     query_name: str | None = None,
+    cluster_by_folder: bool = True,
 ) -> StreamingQuery:
     """Append a stream of archive rows to ``path``, exactly once per micro-batch.
 
-    No shuffle: a Kafka source already reads each log partition in its own
-    task, so a micro-batch writes about one file per folder; the small files
-    that accumulate are merged later by :func:`compact_archive`.
+    With ``cluster_by_folder`` each micro-batch is shuffled on the folder
+    columns, so it writes one file per folder from many parallel tasks however
+    its input was split.  A source that already reads each log partition in
+    its own task (Kafka) can skip that shuffle; the small files that then
+    accumulate are merged by :func:`compact_archive`.
     """
+    out = rows.select(*ARCHIVE_COLUMNS)
+    if cluster_by_folder:
+        out = out.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS])
     writer = (
-        rows.select(*ARCHIVE_COLUMNS)
-        .writeStream.format("parquet")
+        out.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
         .option("path", path)
