@@ -199,9 +199,16 @@ def sketch_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.sketch_error_report(tables.archive(spark, tables_dir))
 
 
-def not_yet_archived(envelopes: DataFrame, archive: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Parsed log messages of ``topic`` at or after the archived position of their partition."""
-    done = off.archive_offsets(archive.where(F.col("topic") == topic)).select(
+def not_yet_archived(
+    envelopes: DataFrame, archive: DataFrame, topic: str = DEFAULT_TOPIC, offsets: DataFrame | None = None
+) -> DataFrame:
+    """Parsed log messages of ``topic`` at or after the archived position of their partition.
+
+    The position comes from ``offsets`` (the small table archive ingest keeps:
+    topic, kafkaPartition, untilOffset) when given, else from the archive.
+    """
+    positions = offsets if offsets is not None else off.archive_offsets(archive)
+    done = positions.where(F.col("topic") == topic).select(
         "topic", F.col("kafkaPartition").alias("partition"), "untilOffset"
     )
     fresh = (
@@ -213,22 +220,33 @@ def not_yet_archived(envelopes: DataFrame, archive: DataFrame, topic: str = DEFA
     return parse_envelopes(fresh)
 
 
-def _serving_rows(spark: SparkSession, tables_dir: str, topic: str):
+def _serving_rows(spark: SparkSession, tables_dir: str, topic: str, offsets_path: str | None):
+    from hourglass.schemas import OFFSETS_SCHEMA
+
     archive = tables.archive(spark, tables_dir)
-    speed = not_yet_archived(tables.envelopes(spark, tables_dir), archive, topic)
+    offsets = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path) if offsets_path else None
+    speed = not_yet_archived(tables.envelopes(spark, tables_dir), archive, topic, offsets)
     return archive, speed
 
 
-def serving_layer_view(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Counts and views per purchase over the archive plus the log messages not yet archived."""
-    archive, speed = _serving_rows(spark, tables_dir, topic)
+def serving_layer_view(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, offsets_path: str | None = None
+) -> DataFrame:
+    """Counts and views per purchase over the archive plus the log messages not yet archived.
+
+    ``offsets_path`` names the offsets table kept beside the archive; without
+    it the archived positions are computed from the archive itself.
+    """
+    archive, speed = _serving_rows(spark, tables_dir, topic, offsets_path)
     cols = [*KEY, "action"]
     return act.with_under_exposed(act.activity_by_product(archive.select(*cols).unionByName(speed.select(*cols))))
 
 
-def serving_visitors_view(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def serving_visitors_view(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, offsets_path: str | None = None
+) -> DataFrame:
     """Estimated visitors over both parts: one sketch per key and part, merged per key."""
-    archive, speed = _serving_rows(spark, tables_dir, topic)
+    archive, speed = _serving_rows(spark, tables_dir, topic, offsets_path)
     parts = sketches.visitor_sketches(archive).unionByName(sketches.visitor_sketches(speed))
     return sketches.estimates(sketches.merge_sketches(parts, KEY))
 

@@ -79,3 +79,12 @@ def test_hot_folders_spread_over_several_files(spark, scratch):
     for f in glob.glob(f"{out}/**/*.parquet", recursive=True):
         per_folder[os.path.dirname(f)] = per_folder.get(os.path.dirname(f), 0) + 1
     assert max(per_folder.values()) >= -(-biggest // 3) > 1
+
+
+def test_serving_view_from_offsets_table_matches(spark, scratch):
+    from hourglass.operators.offsets import archive_offsets
+
+    folder = tables_dir("sf0.001")
+    offsets = f"{scratch}/offsets"
+    archive_offsets(tables.archive(spark, folder)).write.parquet(offsets)
+    assert rows(batch.serving_layer_view(spark, folder, offsets_path=offsets)) == rows(batch.serving_layer_view(spark, folder))
