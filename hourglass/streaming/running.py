@@ -58,7 +58,9 @@ def watermarked_activity(parsed: DataFrame, delay: str = "120 minutes") -> DataF
 
     State of an hour is dropped once the watermark passes it, and events older
     than the watermark are dropped too: bounded state, at the price of late
-    events.  Hours beyond the timestamp range are left out.
+    events.  Spark filters late input with the watermark of the previous
+    micro-batch, so a drop shows one batch after the watermark moved.  Hours
+    beyond the timestamp range are left out.
     """
     limit = 9_000_000_000_000_000 // 1000  # milliseconds a timestamp can hold
     in_range = F.col("timestamp_hour").between(-limit, limit)
