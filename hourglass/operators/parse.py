@@ -46,6 +46,18 @@ def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
+def parse_activity(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Parse any DataFrame of wire lines (e.g. ``spark.read.text``) into activity rows.
+
+    The line column is cleaned like a log message (one line ending, then
+    trailing tabs) and replaced by the typed activity columns; every other
+    column is kept.  Malformed lines give no row.
+    """
+    staged = _with_fields(lines, F.col(column), _clean_log_value(F.col(column)))
+    others = [c for c in lines.columns if c != column]
+    return staged.where(F.col(_R).isNull()).select(*others, *wire.activity_columns(F.col(_F)))
+
+
 def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
     """Every log message that does not parse, with the first failing check as ``reason``.
 

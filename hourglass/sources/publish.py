@@ -51,3 +51,18 @@ def publish_messages(
         raise ValueError("publish_messages needs bootstrap_servers or text_path")
     lines = messages.select(F.regexp_replace(F.col("value"), r"\n\z", "").alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(text_path)
+
+
+def encode_activity(events: DataFrame) -> DataFrame:
+    """Each event as one wire line (``value``), with its trailing line break."""
+    return encode_messages(events).select("value")
+
+
+def publish_events(
+    events: DataFrame,
+    topic: str = DEFAULT_TOPIC,
+    bootstrap_servers: str | None = None,
+    text_path: str | None = None,
+) -> None:
+    """Send activity rows to ``topic`` as keyless wire lines (Kafka), or write them as text files."""
+    publish_messages(encode_messages(events, topic), bootstrap_servers=bootstrap_servers, text_path=text_path)

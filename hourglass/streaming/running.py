@@ -80,6 +80,41 @@ def watermarked_activity(parsed: DataFrame, delay: str = "120 minutes") -> DataF
     )
 
 
+def activity_state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every live key of a running-totals query with its counts, changed or not.
+
+    Reads the query's state store from its checkpoint (Spark's ``statestore``
+    source) on demand, so the snapshot costs nothing while the query runs and
+    scales with the state, not with a complete-mode output of every batch.
+    """
+    counts = F.col("value").cast("struct<p:bigint,a:bigint,v:bigint>")
+    return (
+        spark.read.format("statestore")
+        .load(checkpoint)
+        .select(
+            F.col("key.product").alias("product"),
+            F.col("key.timestamp_hour").alias("timestamp_hour"),
+            counts["p"].alias("purchase_count"),
+            counts["a"].alias("add_to_cart_count"),
+            counts["v"].alias("page_view_count"),
+        )
+        .withColumn("under_exposed", under_exposed())
+    )
+
+
+def visitors_state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every live key of a running-visitors query with the estimate of its stored sketch."""
+    return (
+        spark.read.format("statestore")
+        .load(checkpoint)
+        .select(
+            F.col("key.product").alias("product"),
+            F.col("key.timestamp_hour").alias("timestamp_hour"),
+            F.hll_sketch_estimate(F.col("value.buf")).alias("unique_visitors"),
+        )
+    )
+
+
 def _parsed_stream(spark: SparkSession, tables_dir: str, topic: str, max_files: int | None) -> DataFrame:
     source = table_path(tables_dir, "weblog_envelopes")
     return parse_envelopes(read_event_stream(spark, topic, source, "files", max_files))
