@@ -18,30 +18,28 @@ from hourglass.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITION_COLUMNS
 
 
 # Rows per output file when rewriting the archive; a folder with more rows is
-# written as several files by several tasks.
+# written as several files by several tasks.  Also caps any one file.
 TARGET_ROWS_PER_FILE = 4_000_000
 
 
 def _folder_clustered(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
-    """Cluster rows by archive folder so that each output file is written by one task.
-
-    A folder gets ``ceil(rows / target_rows_per_file)`` files: the row counts
-    per folder are a small table (one row per folder) joined back, and a hash
-    of the whole row picks the file, which stays the same when a task is
-    retried.  A hot log partition therefore spreads over many tasks instead of
-    landing in one.
+    """Range-partition rows on (folder columns, row hash) so each task writes few files.
+
+    Spark samples the range bounds, so partitions hold about equal numbers of
+    rows: small folders are packed together into one task, and a hot folder
+    (one log partition holding a third of all rows) is cut into several tasks
+    instead of landing in one.  The partition count covers the rows at
+    ``target_rows_per_file`` each, and never drops below the shuffle
+    parallelism.  Bounds are fixed per job, so a retried task writes the same
+    rows again.
     """
+    spark = rows.sparkSession
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = rows.count()
+    parts = max(parallelism, -(-total // target_rows_per_file), 1)
     folder = [F.col(c) for c in ARCHIVE_PARTITION_COLUMNS]
-    sizes = rows.groupBy(*folder).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("long").alias("_files")
-    )
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]), F.col("_files"))
-    return (
-        rows.join(sizes, list(ARCHIVE_PARTITION_COLUMNS))
-        .withColumn("_file", spread)
-        .repartition(*folder, F.col("_file"))
-        .select(*ARCHIVE_COLUMNS)
-    )
+    spread = F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS])
+    return rows.repartitionByRange(parts, *folder, spread).select(*ARCHIVE_COLUMNS)
 
 
 def write_archive(

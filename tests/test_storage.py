@@ -55,7 +55,10 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, scratch):
     compact_archive(tables.read_archive(spark, scattered), compacted)
     assert rows(tables.read_archive(spark, compacted)) == rows(source)
     folders = len({os.path.dirname(f) for f in glob.glob(f"{compacted}/**/*.parquet", recursive=True)})
-    assert parquet_files(compacted) == folders <= parquet_files(scattered)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One file per folder, plus one more for each folder cut by a task boundary.
+    assert folders <= parquet_files(compacted) <= folders + tasks - 1
+    assert parquet_files(compacted) < parquet_files(scattered)
 
 
 def test_publish_then_ingest_changes_nothing(spark, scratch):
