@@ -11,7 +11,7 @@ from conftest import tables_dir
 from hourglass.operators.activity import activity_by_product
 from hourglass.operators.parse import parse_log_lines
 from hourglass.plans import batch
-from hourglass.schemas import BATCH_VIEW_COLUMNS
+from hourglass.schemas import ARCHIVE_PARTITION_COLUMNS, BATCH_VIEW_COLUMNS
 from hourglass.sources import tables
 from hourglass.sources.archive import compact_archive, write_archive
 from hourglass.sources.batch_view import refresh_batch_view, write_batch_view
@@ -51,7 +51,7 @@ def test_refresh_replaces_only_recomputed_hours(spark, scratch):
 def test_compaction_keeps_every_row_in_fewer_files(spark, scratch):
     source = tables.archive(spark, tables_dir("sf0.001"))
     scattered, compacted = f"{scratch}/scattered", f"{scratch}/compacted"
-    write_archive(source.repartition(8), scattered)
+    source.repartition(8).write.partitionBy(*ARCHIVE_PARTITION_COLUMNS).parquet(scattered)
     compact_archive(tables.read_archive(spark, scattered), compacted)
     assert rows(tables.read_archive(spark, compacted)) == rows(source)
     folders = len({os.path.dirname(f) for f in glob.glob(f"{compacted}/**/*.parquet", recursive=True)})
