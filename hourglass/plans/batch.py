@@ -27,6 +27,11 @@ from hourglass.sources.views import register_views, show_views
 # Default cutoff of the batch layer: 2026-03-08 06:00 UTC, in epoch seconds.
 BATCH_AS_OF_S = 1772949600
 
+BATCH_LAYER_SCHEMA = (
+    "product string, timestamp_hour long, purchase_count long, add_to_cart_count long, "
+    "page_view_count long, unique_visitors long"
+)
+
 
 def parse_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parseable log message as a typed activity row with its topic, partition and offset."""
@@ -98,11 +103,14 @@ def batch_layer(
     Reads the archive with its fixed schema, keeps hours at most six hours
     older than ``as_of_s``, stores the action counts partitioned by hour
     (replacing exactly the hours produced, so a rerun changes nothing), prints
-    both results and returns them as one DataFrame.  The aggregate is
-    persisted because it is used three times.
+    both results and returns them as one DataFrame.  The aggregate is computed
+    once and written to a folder of its own; the stored view, the printout and
+    the result all read that table, so nothing is recomputed or cached.
     """
     recent = act.recent_activity(tables.archive(spark, tables_dir), as_of_s)
-    both = act.activity_and_visitors(recent).persist()
+    result_path = new_run_dir(spark, "batch-layer")
+    act.activity_and_visitors(recent).write.mode("errorifexists").parquet(result_path)
+    both = spark.read.schema(BATCH_LAYER_SCHEMA).parquet(result_path)
     view_path = view_path or new_run_dir(spark, "batch-view")
     write_batch_view(both, view_path, mode="overwrite")
     register_views(activity_by_product=both.drop("unique_visitors"), visitors_by_product=both.select(*KEY, "unique_visitors"))
