@@ -9,11 +9,12 @@ one batch interval on live data.
 Counters use ``applyInPandasWithState``.  Python calls cost milliseconds
 each, so keys are grouped into hash buckets and the state function handles a
 whole bucket at once, vectorized: it sees only the bucket's rows of the
-current micro-batch (bounded by the trigger's batch size), sorts them by key
-and arrival, and keeps per key (session start, last arrival, three counts,
-last processing time).  Keys idle for ``gap`` of processing time are removed
-from the bucket's state, and a processing-time timeout removes the state of
-a bucket whose keys have all gone idle.
+current micro-batch (bounded by the trigger's batch size).  Per key it keeps
+its sessions as intervals with counts; each message is merged in as a
+one-point interval, so the sessions come out the same in any batch order.
+Keys idle for ``gap`` of processing time are removed from the bucket's state
+(live, that is one session per key), and a processing-time timeout removes
+the state of a bucket whose keys have all gone idle.
 
 Sketches cannot be opened in Python, so visitor expiry keeps no streaming
 state: each micro-batch stores per-key *fragments* -- a visitor sketch with
@@ -53,9 +54,10 @@ ARRIVAL_BUCKET_US = 60 * 1_000_000
 # Python call per bucket and micro-batch instead of one per key.
 STATE_BUCKETS = 512
 
-# State of one bucket: its live keys as an Arrow IPC stream (columns below).
-SESSION_STATE = T.StructType([T.StructField("keys", T.BinaryType())])
-_STATE_COLUMNS = ("product", "timestamp_hour", "session_start_us", "last_arrival_us",
+# State of one bucket: the sessions of its live keys as an Arrow IPC stream
+# (columns below), one row per session interval.
+SESSION_STATE = T.StructType([T.StructField("sessions", T.BinaryType())])
+_STATE_COLUMNS = ("product", "timestamp_hour", "start_us", "end_us",
                   "purchase_count", "add_to_cart_count", "page_view_count", "seen_ms")
 
 SESSION_OUTPUT = T.StructType(
@@ -78,9 +80,6 @@ FRAGMENT_SCHEMA = T.StructType(
     ]
 )
 
-_COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
-
-
 def _dump(keys: pd.DataFrame) -> bytes:
     sink = pa.BufferOutputStream()
     table = pa.Table.from_pandas(keys[list(_STATE_COLUMNS)], preserve_index=False)
@@ -93,77 +92,77 @@ def _load(blob: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(pa.py_buffer(blob)).read_all().to_pandas()
 
 
-def advance_sessions(old: pd.DataFrame, new: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    """Fold one micro-batch of rows into the keys' sessions; one row per key touched.
-
-    ``old`` holds the live keys (product, timestamp_hour, session_start_us,
-    last_arrival_us, three counts); ``new`` the batch's rows (product,
-    timestamp_hour, action, arrival_us).  Within a key, a row arriving more
-    than ``gap_us`` after the previous one opens a new session, as does the
-    first row when the stored session ended more than ``gap_us`` before it.
+def merge_sessions(intervals: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """Merge session intervals per key: one starts a new session when it begins more
+    than ``gap_us`` after the latest end before it.  Counts add up; the result
+    does not depend on the order the intervals came in.
     """
     key = ["product", "timestamp_hour"]
-    rows = new.sort_values([*key, "arrival_us"], kind="stable").reset_index(drop=True)
-    same_key = (rows["product"].eq(rows["product"].shift())) & (rows["timestamp_hour"].eq(rows["timestamp_hour"].shift()))
-    gap_break = same_key & (rows["arrival_us"] - rows["arrival_us"].shift() > gap_us)
-    rows["segment"] = (~same_key | gap_break).cumsum()
-    rows["gap_break"] = gap_break
-    for name, action in zip(_COUNTS, ("purchase", "add_to_cart", "page_view")):
-        rows[name] = (rows["action"] == action).astype("int64")
-    per_key = rows.groupby(key, sort=False).agg(
-        last_segment=("segment", "max"), broken=("gap_break", "any"), first_arrival=("arrival_us", "min")
-    )
-    rows = rows.join(per_key, on=key)
-    tail = rows[rows["segment"] == rows["last_segment"]]
-    fresh = tail.groupby(key, sort=False).agg(
-        session_start_us=("arrival_us", "min"),
-        last_arrival_us=("arrival_us", "max"),
-        purchase_count=("purchase_count", "sum"),
-        add_to_cart_count=("add_to_cart_count", "sum"),
-        page_view_count=("page_view_count", "sum"),
-    )
-    fresh = fresh.join(per_key[["broken", "first_arrival"]])
-    if len(old):
-        prior = old.set_index(key)[["session_start_us", "last_arrival_us", *_COUNTS]].add_prefix("old_")
-        fresh = fresh.join(prior)
-        carry = (
-            fresh["old_last_arrival_us"].notna()
-            & ~fresh["broken"]
-            & (fresh["first_arrival"] - fresh["old_last_arrival_us"] <= gap_us)
-        )
-        for name in _COUNTS:
-            fresh[name] = fresh[name] + np.where(carry, fresh[f"old_{name}"].fillna(0), 0).astype("int64")
-        fresh["session_start_us"] = np.where(carry, fresh["old_session_start_us"], fresh["session_start_us"]).astype(
-            "int64"
+    iv = intervals.sort_values([*key, "start_us", "end_us"], kind="stable").reset_index(drop=True)
+    same_key = iv["product"].eq(iv["product"].shift()) & iv["timestamp_hour"].eq(iv["timestamp_hour"].shift())
+    reach = iv.groupby(key, sort=False)["end_us"].cummax().shift()
+    opens = ~same_key | (iv["start_us"] - reach > gap_us)
+    iv["_session"] = opens.cumsum()
+    return (
+        iv.groupby("_session", sort=False)
+        .agg(
+            product=("product", "first"),
+            timestamp_hour=("timestamp_hour", "first"),
+            start_us=("start_us", "min"),
+            end_us=("end_us", "max"),
+            purchase_count=("purchase_count", "sum"),
+            add_to_cart_count=("add_to_cart_count", "sum"),
+            page_view_count=("page_view_count", "sum"),
+            seen_ms=("seen_ms", "max"),
         )
-    return fresh.reset_index()[[*key, "session_start_us", "last_arrival_us", *_COUNTS]]
+        .reset_index(drop=True)
+    )
 
 
 def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
     """The state function of idle-expiring counters, called once per key bucket and micro-batch.
 
-    Keys idle for ``gap_ms`` of processing time are dropped from the bucket's
-    state; a bucket whose keys are all idle times out and its state is removed.
+    Each new message is a one-point session interval; it is merged with the
+    stored sessions of its key, and the key's last session is emitted.  Keys
+    idle for ``gap_ms`` of processing time are dropped from the bucket's state;
+    a bucket whose keys are all idle times out and its state is removed.
     """
     gap_us = gap_ms * 1000
+    key = ["product", "timestamp_hour"]
 
     def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         now_ms = state.getCurrentProcessingTimeMs()
-        new = pd.concat(list(batches), ignore_index=True)
-        old = _load(state.get[0]) if state.exists else pd.DataFrame(columns=list(_STATE_COLUMNS))
-        old = old[old["seen_ms"].astype("int64") >= now_ms - gap_ms]
-        touched = advance_sessions(old, new, gap_us)
-        touched["seen_ms"] = np.int64(now_ms)
-        key = ["product", "timestamp_hour"]
-        kept = old.merge(touched[key], on=key, how="left", indicator=True)
-        kept = kept[kept["_merge"] == "left_only"].drop(columns="_merge")
-        live = pd.concat([kept, touched], ignore_index=True) if len(kept) else touched
+        rows = pd.concat(list(batches), ignore_index=True)
+        points = pd.DataFrame(
+            {
+                "product": rows["product"],
+                "timestamp_hour": rows["timestamp_hour"],
+                "start_us": rows["arrival_us"],
+                "end_us": rows["arrival_us"],
+                "purchase_count": (rows["action"] == "purchase").astype("int64"),
+                "add_to_cart_count": (rows["action"] == "add_to_cart").astype("int64"),
+                "page_view_count": (rows["action"] == "page_view").astype("int64"),
+                "seen_ms": np.int64(now_ms),
+            }
+        )
+        stored = _load(state.get[0]) if state.exists else points.iloc[0:0]
+        if len(stored):
+            last_seen = stored.groupby(key)["seen_ms"].transform("max")
+            stored = stored[last_seen >= now_ms - gap_ms]
+        touched = points[key].drop_duplicates()
+        mine = stored.merge(touched, on=key, how="left", indicator=True)
+        others = mine[mine["_merge"] == "left_only"].drop(columns="_merge")
+        mine = mine[mine["_merge"] == "both"].drop(columns="_merge")
+        merged = merge_sessions(pd.concat([mine, points], ignore_index=True), gap_us)
+        merged["seen_ms"] = np.int64(now_ms)
+        live = pd.concat([others, merged], ignore_index=True) if len(others) else merged
         state.update((_dump(live),))
         state.setTimeoutDuration(gap_ms)
-        yield touched[[f.name for f in SESSION_OUTPUT.fields]]
+        last = merged.sort_values("start_us", kind="stable").groupby(key, sort=False).tail(1)
+        yield last.rename(columns={"start_us": "session_start_us"})[[f.name for f in SESSION_OUTPUT.fields]]
 
     return step
 
