@@ -15,20 +15,20 @@ from pyspark.sql import SparkSession
 
 # Settings hourglass jobs are written for.  AQE coalesces small shuffle
 # partitions, splits skewed ones and turns joins into broadcasts only after
-# measuring the small side at run time.
+# measuring the small side at run time.  Writes that replace hours pass
+# dynamic partition overwrite themselves, so the session default is untouched.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings hourglass relies on (UTC, AQE, dynamic overwrite)."""
+    """Set the runtime SQL settings hourglass relies on (UTC, AQE, RocksDB state)."""
     for k, v in RECOMMENDED_CONF.items():
         if k == "spark.sql.streaming.stateStore.providerClass" and spark.conf.get(k, None):
             continue

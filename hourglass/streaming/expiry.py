@@ -51,7 +51,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARRIVAL_BUCKET_US = 60 * 1_000_000
 
 # Keys are grouped into this many hash buckets for the state function: one
-# Python call per bucket and micro-batch instead of one per key.
+# Python call per bucket and micro-batch instead of one per key.  A query keeps
+# the count it started with (see ``pinned_setting``); a larger cluster starts
+# with more, at least a few per stateful partition.
 STATE_BUCKETS = 512
 
 # State of one bucket: the sessions of its live keys as an Arrow IPC stream
