@@ -1,9 +1,9 @@
 """Data-quality reports over the log and the archive.
 
-None of these funnels a log partition into one task: adjacency in the log is
-an equi-join on ``offset + 1``, and run starts are found with a two-level
-prefix scan over fixed-size offset blocks, so a partition holding a third of
-all messages still spreads over many tasks.
+None of these funnels a log partition into one task: adjacency and run
+starts are found per fixed-size offset block, with a small per-block table
+linking neighbouring blocks, so a partition holding a third of all messages
+still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators.parse import parse_envelopes
 from hourglass.schemas import MS_PER_HOUR
+from hourglass.session import checkpoint_root
 
 OFFSET_BLOCK = 1 << 20
 
@@ -35,35 +36,103 @@ def repeated_messages(envelopes: DataFrame, block: int = OFFSET_BLOCK) -> DataFr
     """Producer retries: messages whose non-null value equals the one at the previous offset.
 
     ``first_offset`` is the lowest offset of the unbroken run of equal values
-    ending at the copy, i.e. the last non-copy offset at or before it.  It is
-    found per offset block with a window, and carried across blocks from a
-    small per-block table, so no task holds more than ``block`` offsets.
+    ending at the copy, i.e. the last non-copy offset at or before it.
+
+    Offsets are cut into fixed-size blocks.  One window pass per (topic,
+    partition, block) -- the only shuffle of the message values -- compares
+    each message with the one before it and finds run starts inside the
+    block; it keeps only the copies and each block's first and last message,
+    checkpointed once.  The first message of a block is compared with the
+    last one of the block before through a small table with one row per
+    block, which also carries the last run start across blocks.  No task
+    holds more than ``block`` messages, however large one log partition is.
     """
-    keys = ["topic", "partition", "offset"]
-    env = envelopes.select(*keys, "value")
-    before = env.select(
-        "topic", "partition", (F.col("offset") + 1).alias("offset"), F.col("value").alias("_prev")
+    part = ["topic", "partition"]
+    keys = [*part, "offset"]
+    cols = [*part, "_block"]
+    env = envelopes.select(*keys, "value").withColumn(
+        "_block", F.col("offset") - F.pmod(F.col("offset"), F.lit(block))
     )
-    flagged = env.join(before, keys, "left").select(
-        *keys,
-        (F.col("value").isNotNull() & F.col("_prev").isNotNull() & (F.col("value") == F.col("_prev"))).alias(
-            "is_copy"
-        ),
+    in_block = Window.partitionBy(*cols).orderBy("offset")
+    whole_block = Window.partitionBy(*cols)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_offset = F.lag("offset").over(in_block)
+    prev_value = F.lag("value").over(in_block)
+    marked = env.select(
+        *cols,
+        "offset",
+        "value",
+        prev_offset.isNull().alias("_first"),
+        F.lead("offset").over(in_block).isNull().alias("_last"),
+        (
+            F.col("value").isNotNull()
+            & (prev_offset == F.col("offset") - 1)
+            & F.coalesce(F.col("value") == prev_value, F.lit(False))
+        ).alias("_copy"),
     )
-    flagged = flagged.withColumn("_block", F.col("offset") - F.pmod(F.col("offset"), F.lit(block)))
-    start = F.when(~F.col("is_copy"), F.col("offset"))
-    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    local_start = F.when(~F.col("_copy") & ~F.col("_first"), F.col("offset"))
+    ends = F.col("_first") | F.col("_last")
+    marks = (
+        marked.withColumn("_local", F.max(local_start).over(upto))
+        .withColumn("_local_last", F.max(local_start).over(whole_block))
+        .where(F.col("_copy") | ends)
+        .select(*cols, "offset", F.when(ends, F.col("value")).alias("value"), "_first", "_last", "_copy", "_local", "_local_last")
     )
-    local = flagged.withColumn("_local", F.max(start).over(in_block))
-    per_block = flagged.groupBy("topic", "partition", "_block").agg(F.max(start).alias("_last"))
-    earlier = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("topic", "partition", "_block", F.max("_last").over(earlier).alias("_carry"))
-    return (
-        local.where(F.col("is_copy"))
-        .join(carry, ["topic", "partition", "_block"], "left")
-        .select(*keys, F.coalesce(F.col("_local"), F.col("_carry")).alias("first_offset"))
+    # Copies plus two rows per block: small, and read twice below, so the
+    # single window pass over the values is written out once.
+    checkpoint_root(envelopes.sparkSession)
+    staged = marks.checkpoint(eager=True)
+
+    blocks = (
+        staged.where(F.col("_first") | F.col("_last"))
+        .groupBy(*cols)
+        .agg(
+            F.min_by(F.struct("offset", "value"), "offset").alias("_head"),
+            F.max_by(F.struct("offset", "value"), "offset").alias("_tail"),
+            F.max("_local_last").alias("_local_last"),
+        )
+    )
+    prev = blocks.select(
+        F.col("topic").alias("_prev_topic"),
+        F.col("partition").alias("_prev_partition"),
+        F.col("_tail.offset").alias("_prev_offset"),
+        F.col("_tail.value").alias("_prev_value"),
+    )
+    linked = blocks.join(
+        prev,
+        (F.col("topic") == F.col("_prev_topic"))
+        & (F.col("partition") == F.col("_prev_partition"))
+        & (F.col("_prev_offset") == F.col("_head.offset") - 1),
+        "left",
+    ).select(
+        "topic",
+        "partition",
+        "_block",
+        F.col("_head.offset").alias("_head_offset"),
+        (
+            F.col("_head.value").isNotNull()
+            & F.coalesce(F.col("_head.value") == F.col("_prev_value"), F.lit(False))
+        ).alias("_head_copy"),
+        "_local_last",
+    )
+    head_start = F.when(~F.col("_head_copy"), F.col("_head_offset"))
+    earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = linked.select(
+        *cols,
+        "_head_offset",
+        "_head_copy",
+        head_start.alias("_head_start"),
+        F.max(F.coalesce(F.col("_local_last"), head_start)).over(earlier).alias("_carry"),
+    )
+    inner = (
+        staged.where(F.col("_copy"))
+        .join(per_block, cols)
+        .select(*keys, F.coalesce(F.col("_local"), F.col("_head_start"), F.col("_carry")).alias("first_offset"))
+    )
+    heads = per_block.where(F.col("_head_copy")).select(
+        *part, F.col("_head_offset").alias("offset"), F.col("_carry").alias("first_offset")
     )
+    return inner.unionByName(heads)
 
 
 def late_event_report(envelopes: DataFrame) -> DataFrame:

@@ -56,9 +56,10 @@ def test_matches_expected_sql(spark, name, scale):
     assert_same_rows(job(spark, folder), duck_over(folder), sql)
 
 
-def test_repeated_messages_spans_offset_blocks(spark):
-    """Runs that cross an offset block boundary still find their first offset."""
-    folder = tables_dir("sf0.001")
+@pytest.mark.parametrize("block", [1, 2, 7])
+def test_repeated_messages_spans_offset_blocks(spark, block):
+    """Runs that cross offset block boundaries still find their first offset."""
+    folder = tables_dir("odd")
     env = spark.read.parquet(f"{folder}/weblog_envelopes.parquet")
-    small_blocks = qual.repeated_messages(env, block=7)
+    small_blocks = qual.repeated_messages(env, block=block)
     assert_same_rows(small_blocks, duck_over(folder), qual.REPEATED_MESSAGE_REPORT_SQL)
