@@ -22,7 +22,14 @@ from hourglass.session import new_run_dir
 from hourglass.sources.event_stream import read_event_stream
 from hourglass.sources.publish import DEFAULT_TOPIC
 from hourglass.sources.tables import table_path
-from hourglass.streaming.common import finish, latest_by_key, read_change_table, start_change_table, trigger
+from hourglass.streaming.common import (
+    finish,
+    latest_by_key,
+    read_change_table,
+    start_change_table,
+    stream_partitions,
+    trigger,
+)
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -122,7 +129,8 @@ def _parsed_stream(spark: SparkSession, tables_dir: str, topic: str, max_files:
 
 def _run_to_latest(spark: SparkSession, updates: DataFrame, schema: T.StructType, name: str, bounded: bool = True):
     run = new_run_dir(spark, name)
-    q = start_change_table(updates, f"{run}/changes", f"{run}/checkpoint", trigger(bounded), query_name=None)
+    with stream_partitions(spark):
+        q = start_change_table(updates, f"{run}/changes", f"{run}/checkpoint", trigger(bounded))
     finish(q, bounded=bounded)
     return latest_by_key(read_change_table(spark, f"{run}/changes", schema))
 
