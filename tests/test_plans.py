@@ -56,3 +56,16 @@ def test_only_idle_expiry_calls_python(spark):
     stream = read_event_stream(spark, "web-activity", f"{tables_dir('sf0.001')}/weblog_envelopes.parquet")
     counts = expiry.expiring_activity(parse_envelopes(stream, keep=("log_ts",)))
     assert "FlatMapGroupsInPandasWithState" in counts._jdf.queryExecution().logical().toString()
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    """Counters and sketches aggregate partially on the map side, so a hot key costs one row per task."""
+    from hourglass.operators import activity, sketches
+
+    archive = tables.archive(spark, tables_dir("sf0.001"))
+    for op in (activity.activity_by_product, sketches.visitor_sketches, activity.hourly_action_totals):
+        plan = plan_text(op(archive))
+        first_exchange = plan.rfind("Exchange hashpartitioning")
+        assert first_exchange > 0
+        below = plan[first_exchange:]
+        assert "HashAggregate" in below or "ObjectHashAggregate" in below, op.__name__
