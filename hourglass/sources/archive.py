@@ -117,5 +117,38 @@ def repair_archive_products(
     )
 
 
+def repair_products_in_place(spark, archive_path: str, staging: str) -> int:
+    """Replace only the archive folders holding a product with a line ending; return how many.
+
+    The affected folders' rows are repaired and written to ``staging`` first
+    (a new folder, which also cuts the read from the overwrite), then written
+    back over exactly those folders with dynamic partition overwrite.  Every
+    other folder and file of the archive is left as it is.
+    """
+    from hourglass.functions.wire import strip_line_ending
+    from hourglass.sources.tables import read_archive
+
+    archive = read_archive(spark, archive_path)
+    folder = list(ARCHIVE_PARTITION_COLUMNS)
+    ending = F.col("product").endswith("\n")
+    affected = archive.where(ending).select(*folder).distinct()
+    repaired = archive.join(affected, folder, "left_semi").withColumn(
+        "product", strip_line_ending(F.col("product"))
+    )
+    repaired.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(staging)
+    fixed = spark.read.schema(archive.schema).parquet(staging)
+    count = fixed.select(*folder).distinct().count()
+    if count:
+        (
+            _folder_clustered(fixed, TARGET_ROWS_PER_FILE)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
+            .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
+            .parquet(archive_path)
+        )
+    return count
+
+
 # Expected-result SQL (DuckDB): compaction keeps exactly the rows of the archive.
 COMPACT_ARCHIVE_SQL = "SELECT * FROM activity_archive"

@@ -91,3 +91,21 @@ def test_serving_view_from_offsets_table_matches(spark, scratch):
     offsets = f"{scratch}/offsets"
     archive_offsets(tables.archive(spark, folder)).write.parquet(offsets)
     assert rows(batch.serving_layer_view(spark, folder, offsets_path=offsets)) == rows(batch.serving_layer_view(spark, folder))
+
+
+def test_product_repair_replaces_only_affected_folders(spark, scratch):
+    from hourglass.sources.archive import repair_products_in_place, strip_product_line_ending
+
+    source = tables.archive(spark, tables_dir("sf0.001"))
+    path = f"{scratch}/archive"
+    write_archive(source, path)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+    affected = {
+        tuple(r) for r in source.where(F.col("product").endswith("\n"))
+        .select("topic", "kafkaPartition", "timestamp_hour").distinct().collect()
+    }
+    assert repair_products_in_place(spark, path, f"{scratch}/staging") == len(affected) > 0
+    assert rows(tables.read_archive(spark, path)) == rows(strip_product_line_ending(source))
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+    untouched = [f for f in before if not any(f"timestamp_hour={h}/" in f and f"kafkaPartition={k}/" in f and f"topic={t}/" in f for t, k, h in affected)]
+    assert untouched and all(f in after and after[f] == before[f] for f in untouched)
