@@ -231,13 +231,7 @@ def last_session_visitors(fragments: DataFrame, gap_ms: int = IDLE_TIMEOUT_MS) -
     Fragments are ordered by first arrival; one starts a new session when it
     begins more than ``gap`` after the latest arrival before it.
     """
-    gap_us = gap_ms * 1000
-    order = Window.partitionBy(*KEY).orderBy("first_us", "last_us")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.max("last_us").over(before)
-    opens = (prev_end.isNull() | (F.col("first_us") - prev_end > gap_us)).cast("int")
-    sessions = fragments.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(upto))
+    sessions = _sessions(fragments, gap_ms)
     last = sessions.withColumn("_last", F.max("_session").over(Window.partitionBy(*KEY)))
     return (
         last.where(F.col("_session") == F.col("_last"))
@@ -249,10 +243,56 @@ def last_session_visitors(fragments: DataFrame, gap_ms: int = IDLE_TIMEOUT_MS) -
     )
 
 
-def read_fragments(spark: SparkSession, path: str) -> DataFrame:
+def _sessions(fragments: DataFrame, gap_ms: int) -> DataFrame:
+    """Fragments tagged with their key's session number (ordered by first arrival)."""
+    gap_us = gap_ms * 1000
+    order = Window.partitionBy(*KEY).orderBy("first_us", "last_us")
+    prev_end = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (prev_end.isNull() | (F.col("first_us") - prev_end > gap_us)).cast("int")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return fragments.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(upto))
+
+
+def read_fragments(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
+    """Stored visitor fragments, from a snapshot (if any) plus the batches written after it."""
     from hourglass.streaming.common import read_change_table
 
-    return read_change_table(spark, path, FRAGMENT_SCHEMA)
+    fragments = read_change_table(spark, path, FRAGMENT_SCHEMA)
+    if not snapshot:
+        return fragments
+    upto = int(snapshot.rstrip("/").rsplit("=", 1)[1])
+    full = T.StructType(list(FRAGMENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(snapshot).unionByName(fragments.where(F.col("batch_id") > upto))
+
+
+def snapshot_fragments(
+    spark: SparkSession, path: str, snapshots_root: str, gap_ms: int = IDLE_TIMEOUT_MS
+) -> str | None:
+    """Fold every stored fragment into one fragment per key and session, as a new snapshot folder.
+
+    A folded fragment spans its session and holds the union of its sketches;
+    no gap inside it exceeds ``gap_ms``, so sessions merge exactly as before.
+    Returns ``<root>/upto=<batch>``, or None while nothing is stored.
+    """
+    fragments = read_fragments(spark, path)
+    upto = fragments.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    target = f"{snapshots_root}/upto={int(upto)}"
+    (
+        _sessions(fragments.where(F.col("batch_id") <= upto), gap_ms)
+        .groupBy(*KEY, "_session")
+        .agg(
+            F.min("first_us").alias("first_us"),
+            F.max("last_us").alias("last_us"),
+            F.hll_union_agg("sketch").alias("sketch"),
+            F.max("batch_id").alias("batch_id"),
+        )
+        .drop("_session")
+        .write.mode("errorifexists")
+        .parquet(target)
+    )
+    return target
 
 
 def idle_expiry_sql(parsed_envelopes_sql: str, topic: str = "web-activity", gap_ms: int = IDLE_TIMEOUT_MS) -> str:
