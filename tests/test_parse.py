@@ -76,7 +76,7 @@ def test_log_line_cleaning(spark):
     assert got == {("/a.tsv", 1): "X", ("/a.tsv", 4): "X", ("/a.tsv", 5): "X"}
 
 
-text = st.text(alphabet=st.characters(blacklist_characters="\t\n\r", blacklist_categories=("Cs",)), max_size=12)
+text = st.text(alphabet=st.characters(exclude_characters="\t\n\r", exclude_categories=("Cs",)), max_size=12)
 
 
 @settings(max_examples=5, deadline=None)
