@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hourglass.session import checkpoint_root
+from hourglass.session import checkpoint_root, new_run_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of `df`, computed now and kept in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows of `df`, written now as Parquet in the shared checkpoint folder; smaller than a checkpoint."""
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
