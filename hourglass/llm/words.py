@@ -80,9 +80,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def word_spans(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the n + 1 offsets of each text's words among them."""
-    filled = ~SPACE[body]
+def word_spans(body: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the n + 1 offsets of each text's words among them.
+
+    `gaps` marks the byte values that stand between words.
+    """
+    filled = ~gaps[body]
     start = filled.copy()
     start[1:] &= ~filled[:-1]
     edges = offsets[:-1][offsets[:-1] < len(body)]
