@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hourglass.llm.storage import checkpointed, written
 from hourglass.llm.words import chunks, word_hashes, word_spans
 
-CONTEXT = 6
+CONTEXT = 4
 #: A context becomes a state if it makes up 1 / STATES of the training text.
 STATES = 8192
 #: A word is frequent if it makes up 1 / FREQUENT of the training tokens.
