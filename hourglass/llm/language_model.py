@@ -231,14 +231,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 place, common = listed(word, frequent)
                 rare = ~common
                 text = np.repeat(np.arange(size), np.diff(at))
-                by_text = lambda chosen, values=None: np.bincount(text[chosen], weights=values, minlength=size)
+                by_text = lambda chosen: np.bincount(text[chosen], minlength=size)
+                sum_of = lambda logs: np.bincount(text[common], weights=logs[place[common]], minlength=size).astype(float)
                 words_left = [pa.array(word[rare]), pa.array(spelling.score(*spelled(body, starts[rare], stops[rare])).astype(np.float32))]
                 left_at = pa.array(np.concatenate([[0], np.cumsum(by_text(rare))]), type=pa.int32())
                 lists = pa.ListArray.from_arrays(left_at, pa.StructArray.from_arrays(words_left, names=["code", "spelling"]))
                 ids = batch.slice(first, size)
                 yield pa.RecordBatch.from_arrays(
                     [ids.column("doc_id"), ids.column("held_out"), pa.array(np.diff(at) + 1), pa.array(by_text(common)),
-                     pa.array(by_text(common, word_logs[place[common]])), lists, pa.array(by_text(common, word_scores[place[common]]))],
+                     pa.array(sum_of(word_logs)), lists, pa.array(sum_of(word_scores))],
                     names=["doc_id", "held_out", "n_tokens", "known", "sum", "rare", "score"],
                 )
 

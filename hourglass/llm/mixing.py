@@ -95,7 +95,7 @@ class DomainClassifier:
     def chances(self, row: np.ndarray, column: np.ndarray, texts: int) -> np.ndarray:
         """Probability of each domain for each text."""
         sums = np.stack([np.bincount(row, weights=self.weights[column, d], minlength=texts) for d in range(len(DOMAINS))], axis=1)
-        sums += self.weights[-1]
+        sums = sums + self.weights[-1]
         sums = np.exp(sums - sums.max(axis=1, keepdims=True))
         return sums / sums.sum(axis=1, keepdims=True)
 
