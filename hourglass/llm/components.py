@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.storage import checkpointed
 
+#: Edges that one task handles; a small table is not spread over more files than it needs.
+EDGES_PER_TASK = 500_000
+
 
 def large_star(edges: DataFrame) -> DataFrame:
     """Connect the larger neighbours of each node to the smallest node around it."""
     both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m"))
-    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
     others = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return others.unionAll(least.select("u", F.col("m").alias("v"))).distinct()
+    return others.unionAll(least.select("u", F.col("m").alias("v")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,4 +43,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         state = new
-        edges = checkpointed(small_star(large_star(edges)))
+        tasks = 1 + new[0] // EDGES_PER_TASK
+        stars = checkpointed(large_star(edges.coalesce(tasks)).coalesce(tasks))
+        edges = checkpointed(small_star(stars).coalesce(tasks).distinct().coalesce(tasks))
