@@ -221,7 +221,7 @@ def not_yet_archived(
     )
     fresh = (
         envelopes.where(F.col("topic") == topic)
-        .join(done, ["topic", "partition"], "left")
+        .join(off.per_partition_table(done), ["topic", "partition"], "left")
         .where(F.col("untilOffset").isNull() | (F.col("offset") >= F.col("untilOffset")))
         .drop("untilOffset")
     )

@@ -3,9 +3,9 @@
 The archive is Parquet partitioned by ``topic / kafkaPartition /
 timestamp_hour``.  Streaming ingest appends through Spark's file sink, whose
 commit log (``_spark_metadata``) makes every micro-batch land exactly once.
-Maintenance jobs never rewrite a folder in place: they write a new archive
-folder, and readers switch to it as a whole, so no reader ever sees old and new
-files together.
+Compaction writes a new archive folder, and readers switch to it as a whole, so no
+reader ever sees old and new files together.  Product repair can also replace
+single folders of an archive that no stream writes to.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from hourglass.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITION_COLUMNS
 # Rows per output file when rewriting the archive; a folder with more rows is
 # written as several files by several tasks.  Also caps any one file.
 TARGET_ROWS_PER_FILE = 4_000_000
+# Folder where the streaming file sink lists the files that belong to its output.
+SINK_LOG = "_spark_metadata"
 
 
 def _folder_clustered(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
@@ -62,6 +64,7 @@ def start_archive_sink(
     trigger: dict,
     query_name: str | None = None,
     cluster_by_folder: bool = True,
+    target_rows_per_file: int = TARGET_ROWS_PER_FILE,
 ) -> StreamingQuery:
     """Append a stream of archive rows to ``path``, exactly once per micro-batch.
 
@@ -69,11 +72,21 @@ def start_archive_sink(
     columns, so it writes one file per folder from many parallel tasks however
     its input was split.  A source that already reads each log partition in
     its own task (Kafka) can skip that shuffle; the small files that then
-    accumulate are merged by :func:`compact_archive`.
+    accumulate are merged by :func:`compact_archive`.  A folder with more than
+    ``target_rows_per_file`` offsets in a micro-batch is written by several tasks.
+
+    Under a new checkpoint the sink would take its first micro-batches for ones
+    that the folder has already, and skip their rows, so that case is an error.
     """
+    from hourglass.streaming.common import stream_log_exists
+
+    spark = rows.sparkSession
+    if stream_log_exists(spark, f"{path}/{SINK_LOG}") and not stream_log_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{path} was written under another checkpoint than {checkpoint}: archive into a new folder")
     out = rows.select(*ARCHIVE_COLUMNS)
     if cluster_by_folder:
-        out = out.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS])
+        part = F.floor(F.col("fromOffset") / target_rows_per_file)
+        out = out.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS], part)
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
@@ -124,7 +137,15 @@ def repair_products_in_place(spark, archive_path: str, staging: str) -> int:
     (a new folder, which also cuts the read from the overwrite), then written
     back over exactly those folders with dynamic partition overwrite.  Every
     other folder and file of the archive is left as it is.
+
+    An archive written by a stream is refused, since the sink's log would go on
+    listing the replaced files; repair it into a new folder with
+    :func:`repair_archive_products`.
     """
+    from hourglass.streaming.common import stream_log_exists
+
+    if stream_log_exists(spark, f"{archive_path}/{SINK_LOG}"):
+        raise ValueError(f"{archive_path} is written by a stream: repair it into a new folder")
     from hourglass.functions.wire import strip_line_ending
     from hourglass.sources.tables import read_archive
 

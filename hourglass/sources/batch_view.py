@@ -23,7 +23,7 @@ def write_batch_view(counts: DataFrame, path: str, mode: str = "overwrite") -> N
     """
     (
         counts.select(*BATCH_VIEW_COLUMNS)
-        .repartition(F.col("timestamp_hour"))
+        .repartitionByRange(F.col("timestamp_hour"), F.xxhash64("product"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("timestamp_hour")

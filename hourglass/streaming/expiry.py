@@ -120,13 +120,15 @@ def merge_sessions(intervals: pd.DataFrame, gap_us: int) -> pd.DataFrame:
     )
 
 
-def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
+def session_counter(gap_ms: int = IDLE_TIMEOUT_MS, live: bool = True):
     """The state function of idle-expiring counters, called once per key bucket and micro-batch.
 
     Each new message is a one-point session interval; it is merged with the
-    stored sessions of its key, and the key's last session is emitted.  Keys
-    idle for ``gap_ms`` of processing time are dropped from the bucket's state;
-    a bucket whose keys are all idle times out and its state is removed.
+    stored sessions of its key, and the key's last session is emitted.  When
+    arrival is processing time (``live``), keys idle for ``gap_ms`` are dropped
+    from the bucket's state, and a bucket whose keys are all idle times out.  A
+    replay has a clock of its own, which says nothing about how long the run
+    pauses, so it keeps its sessions until it ends.
     """
     gap_us = gap_ms * 1000
     key = ["product", "timestamp_hour"]
@@ -150,7 +152,7 @@ def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
             }
         )
         stored = _load(state.get[0]) if state.exists else points.iloc[0:0]
-        if len(stored):
+        if live and len(stored):
             last_seen = stored.groupby(key)["seen_ms"].transform("max")
             stored = stored[last_seen >= now_ms - gap_ms]
         touched = points[key].drop_duplicates()
@@ -159,9 +161,10 @@ def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
         mine = mine[mine["_merge"] == "both"].drop(columns="_merge")
         merged = merge_sessions(pd.concat([mine, points], ignore_index=True), gap_us)
         merged["seen_ms"] = np.int64(now_ms)
-        live = pd.concat([others, merged], ignore_index=True) if len(others) else merged
-        state.update((_dump(live),))
-        state.setTimeoutDuration(gap_ms)
+        held = pd.concat([others, merged], ignore_index=True) if len(others) else merged
+        state.update((_dump(held),))
+        if live:
+            state.setTimeoutDuration(gap_ms)
         last = merged.sort_values("start_us", kind="stable").groupby(key, sort=False).tail(1)
         yield last.rename(columns={"start_us": "session_start_us"})[[f.name for f in SESSION_OUTPUT.fields]]
 
@@ -169,10 +172,16 @@ def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
 
 
 def expiring_activity(
-    parsed: DataFrame, arrival: str = "log_ts", gap_ms: int = IDLE_TIMEOUT_MS, buckets: int = STATE_BUCKETS
+    parsed: DataFrame,
+    arrival: str = "log_ts",
+    gap_ms: int = IDLE_TIMEOUT_MS,
+    buckets: int = STATE_BUCKETS,
+    live: bool = False,
 ) -> DataFrame:
     """Running counts per key over its current session only, as an update stream.
 
+    ``live`` says that ``arrival`` is processing time, so that idle keys can go.
+
     ``parsed`` needs the key, ``action`` and the timestamp column ``arrival``.
     Only those columns are sent to Python, grouped by a hash bucket of the key.
     """
@@ -183,11 +192,11 @@ def expiring_activity(
         F.unix_micros(F.col(arrival)).alias("arrival_us"),
     )
     return slim.groupBy("_bucket").applyInPandasWithState(
-        session_counter(gap_ms),
+        session_counter(gap_ms, live),
         SESSION_OUTPUT,
         SESSION_STATE,
         "update",
-        GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout if live else GroupStateTimeout.NoTimeout,
     )
 
 

@@ -41,6 +41,7 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("under_exposed", T.LongType()),
     ]
 )
+PARTS_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("mark_hour", T.TimestampType())])
 VISITORS_SCHEMA = T.StructType(
     [
         T.StructField("product", T.StringType()),
@@ -61,32 +62,37 @@ def running_visitors(parsed: DataFrame) -> DataFrame:
 
 
 def watermarked_activity(parsed: DataFrame, delay: str = "120 minutes") -> DataFrame:
-    """Running totals with an opt-in event-time watermark on the event hour.
+    """Running totals with an opt-in watermark, in one part per key and ``mark_hour``.
 
     State of an hour is dropped once the watermark passes it, and events older
     than the watermark are dropped too: bounded state, at the price of late
     events.  Spark filters late input with the watermark of the previous
-    micro-batch, so a drop shows one batch after the watermark moved.  Hours
-    beyond the timestamp range are left out.
+    micro-batch, so a drop shows one batch after the watermark moved.
+
+    The watermark follows the earlier of the event's hour and the hour the log
+    appended it (``log_ts``), so a visitor's fast clock cannot push it ahead of
+    the log.  A key whose events ran ahead has several parts, which
+    :func:`merge_marked_parts` adds up.
     """
-    limit = 9_000_000_000_000_000 // 1000  # milliseconds a timestamp can hold
-    in_range = F.col("timestamp_hour").between(-limit, limit)
-    timed = parsed.where(in_range).withColumn("event_hour_ts", F.timestamp_millis(F.col("timestamp_hour")))
+    event_hour = F.timestamp_millis(F.greatest(F.col("timestamp_hour"), F.lit(0)))
+    append_hour = F.date_trunc("hour", F.col("log_ts"))
+    far_ahead = F.col("timestamp_hour") > F.unix_millis(F.col("log_ts"))
+    timed = parsed.withColumn("mark_hour", F.when(far_ahead, append_hour).otherwise(event_hour))
     return (
-        timed.withWatermark("event_hour_ts", delay)
-        .groupBy("product", "event_hour_ts")
+        timed.withWatermark("mark_hour", delay)
+        .groupBy(*KEY, "mark_hour")
         .agg(*action_counts())
-        .select(
-            "product",
-            (F.unix_millis(F.col("event_hour_ts"))).alias("timestamp_hour"),
-            "purchase_count",
-            "add_to_cart_count",
-            "page_view_count",
-        )
         .withColumn("under_exposed", under_exposed())
+        .select(*[f.name for f in PARTS_SCHEMA.fields])
     )
 
 
+def merge_marked_parts(parts: DataFrame) -> DataFrame:
+    """Totals per key over the latest parts of a watermarked aggregation."""
+    counts = ("purchase_count", "add_to_cart_count", "page_view_count")
+    return parts.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in counts]).withColumn("under_exposed", under_exposed())
+
+
 def activity_state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every live key of a running-totals query with its counts, changed or not.
 
@@ -122,21 +128,25 @@ def visitors_state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def _parsed_stream(spark: SparkSession, tables_dir: str, topic: str, max_files: int | None) -> DataFrame:
+def _parsed_stream(
+    spark: SparkSession, tables_dir: str, topic: str, max_files: int | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     source = table_path(tables_dir, "weblog_envelopes")
-    return parse_envelopes(read_event_stream(spark, topic, source, "files", max_files))
+    return parse_envelopes(read_event_stream(spark, topic, source, "files", max_files), keep=keep)
 
 
-def _run_to_latest(spark: SparkSession, updates: DataFrame, schema: T.StructType, name: str, bounded: bool = True):
+def _run_to_latest(
+    spark: SparkSession, updates: DataFrame, schema: T.StructType, name: str, keys: tuple[str, ...] = KEY, bounded: bool = True
+) -> DataFrame:
     run = new_run_dir(spark, name)
     with stream_partitions(spark):
         q = start_change_table(updates, f"{run}/changes", f"{run}/checkpoint", trigger(bounded))
     finish(q, bounded=bounded)
-    return latest_by_key(read_change_table(spark, f"{run}/changes", schema))
+    return latest_by_key(read_change_table(spark, f"{run}/changes", schema), keys)
 
 
 def running_activity_job(
-    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the topic's log through the running totals and return the latest row per key."""
     updates = running_activity(_parsed_stream(spark, tables_dir, topic, max_files_per_trigger))
@@ -144,7 +154,7 @@ def running_activity_job(
 
 
 def running_visitors_job(
-    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the topic's log through the running sketches and return the latest estimate per key."""
     updates = running_visitors(_parsed_stream(spark, tables_dir, topic, max_files_per_trigger))
@@ -156,11 +166,14 @@ def watermarked_activity_job(
     tables_dir: str,
     topic: str = DEFAULT_TOPIC,
     delay: str = "120 minutes",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the topic's log through the watermarked aggregation; latest row per key."""
-    updates = watermarked_activity(_parsed_stream(spark, tables_dir, topic, max_files_per_trigger), delay)
-    return _run_to_latest(spark, updates, COUNTS_SCHEMA, "watermarked-activity")
+    """Stream the topic's log through the watermarked aggregation; final totals per key."""
+    parsed = _parsed_stream(spark, tables_dir, topic, max_files_per_trigger, keep=("log_ts",))
+    parts = _run_to_latest(
+        spark, watermarked_activity(parsed, delay), PARTS_SCHEMA, "watermarked-activity", (*KEY, "mark_hour")
+    )
+    return merge_marked_parts(parts)
 
 
 def reconcile(stream_counts: DataFrame, batch_counts: DataFrame) -> DataFrame:
@@ -179,7 +192,7 @@ def reconcile(stream_counts: DataFrame, batch_counts: DataFrame) -> DataFrame:
 
 
 def stream_batch_reconciliation_job(
-    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Compare the speed layer's final running counts with batch counts of the same messages."""
     from hourglass.operators.activity import activity_by_product

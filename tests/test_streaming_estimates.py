@@ -74,5 +74,4 @@ def test_watermark_only_drops(spark):
         kept = (r.purchase_count, r.add_to_cart_count, r.page_view_count)
         assert all(a <= b for a, b in zip(kept, full[(r.product, r.timestamp_hour)]))
     loose = running.watermarked_activity_job(spark, folder, delay="36500 days").collect()
-    in_range = {k: v for k, v in full.items() if abs(k[1]) <= 9_000_000_000_000_000}
-    assert {(r.product, r.timestamp_hour): (r.purchase_count, r.add_to_cart_count, r.page_view_count) for r in loose} == in_range
+    assert {(r.product, r.timestamp_hour): (r.purchase_count, r.add_to_cart_count, r.page_view_count) for r in loose} == full
