@@ -132,16 +132,18 @@ def domain_chances(docs: DataFrame, model: DomainClassifier) -> DataFrame:
 def document_rate(chances: DataFrame, targets: Mapping[str, float], steps: int = STEPS) -> Column:
     """Each document's rate as a column, such that expected tokens match the targets.
 
-    The mix is the largest one that needs no domain more often than it occurs.
-    Every rate starts at one, moves against the errors and never falls below zero.
+    The domain with the largest target is used whole and sets the size of the mix.
+    A domain too scarce for its share is used whole too, not repeated.  Every rate starts at one, moves against the errors and never falls below zero.
     """
     totals = lambda rate: [x or 0.0 for x in chances.agg(*(F.sum(F.col("n_tokens") * F.col(d) * rate) for d in DOMAINS)).first()]
     rate = F.lit(1.0)
     supply = totals(rate)
-    size = min((s / targets[d] for s, d in zip(supply, DOMAINS, strict=True) if targets[d] > 0), default=0.0)
+    main = max(range(len(DOMAINS)), key=lambda k: targets[DOMAINS[k]])
+    size = supply[main] / targets[DOMAINS[main]]
+    wanted = [min(targets[d] * size, s) for d, s in zip(DOMAINS, supply, strict=True)]
     for step in range(steps):
         now = supply if step == 0 else totals(rate)
-        errors = {d: (x - targets[d] * size) / s for d, x, s in zip(DOMAINS, now, supply, strict=True) if s > 0}
+        errors = {d: (x - w) / s for d, x, w, s in zip(DOMAINS, now, wanted, supply, strict=True) if s > 0}
         if all(abs(e) < 1e-3 for e in errors.values()):
             break
         rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * e for d, e in errors.items()), F.lit(0.0)))

@@ -48,6 +48,8 @@ def test_mix_meets_targets_and_drops_toxic_text(spark, no_docs):
     assert np.allclose(totals / totals.sum(), [0.95, 0.05, 0], atol=0.02)
     kept = {r.doc_id for r in mixing.keep_mixed(docs, labels).collect()}
     assert not any(i % 3 == 2 for i in kept if i < 300) and all(i in kept for i in range(0, 300, 3))
+    scarce = docs.where("doc_id % 3 != 1 or doc_id = 1")
+    assert {r.doc_id for r in mixing.keep_mixed(scarce, labels).collect()} >= set(range(0, 300, 3))
     assert mixing.mix_documents(no_docs, labels).count() == 0
     assert mixing.mix_documents(docs, labels.limit(0)).count() == len(found)
 
