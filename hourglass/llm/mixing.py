@@ -26,6 +26,8 @@ TARGETS = {"clean": 0.95, "low_quality": 0.05, "toxic": 0.0}
 LABELLED_ROWS = 12_000
 #: A word or word ending is a feature if it occurs in this many of them.
 LEAST_DOCUMENTS = 8
+#: Parts of the labelled texts, one for each step of a pass of the classifier's fit.
+PARTS = 12
 STEPS = 25
 #: A rate this near to a whole number is that number of copies.
 WHOLE = 0.3
@@ -60,7 +62,7 @@ class DomainClassifier:
         pair = np.unique(text[known] * len(self.features) + at[known])
         return pair // len(self.features), pair % len(self.features), n_words
 
-    def fit(self, texts: pa.Array, domains: np.ndarray, steps: int = 120, rate: float = 0.05, shrink: float = 1e-3) -> None:
+    def fit(self, texts: pa.Array, domains: np.ndarray, passes: int = 10, rate: float = 0.02, shrink: float = 1e-3) -> None:
         codes = []
         for _, body, offsets in chunks(texts):
             text, code, _ = text_features(body, offsets)
@@ -80,14 +82,23 @@ class DomainClassifier:
             rows.append(row + first)
             columns.append(column)
         row, column = np.concatenate(rows), np.concatenate(columns)
-        goal = np.eye(len(DOMAINS))[domains]
+        place = np.random.default_rng(0).permutation(len(domains))
+        row = place[row]
+        order = np.argsort(row, kind="stable")
+        row, column = row[order], column[order]
+        goal = np.eye(len(DOMAINS))[domains[np.argsort(place)]]
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step in range(1, steps + 1):
-            error = (self.chances(row, column, len(domains)) - goal) / len(domains)
+        size = -(-len(domains) // PARTS)
+        starts = list(range(0, len(domains), size)) * passes
+        for step, start in enumerate(starts, 1):
+            want = goal[start : start + size]
+            low, high = np.searchsorted(row, [start, start + len(want)])
+            text, feature = row[low:high] - start, column[low:high]
+            error = (self.chances(text, feature, len(want)) - want) / len(want)
             slope = shrink * self.weights
             slope[-1] = error.sum(0)
             for d in range(len(DOMAINS)):
-                slope[:-1, d] += np.bincount(column, weights=error[row, d], minlength=len(self.features))
+                slope[:-1, d] += np.bincount(feature, weights=error[text, d], minlength=len(self.features))
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             self.weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
