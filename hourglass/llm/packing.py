@@ -62,7 +62,7 @@ class Encoder:
                 yield self._ids([text])[0]
                 continue
             words = self.words(text)
-            new = list(set(words) - self.known.keys())
+            new = [w for w in set(words) if w not in self.known]
             if new:
                 size = sum(map(len, new)) + 2 * PART_OVERHEAD * len(new)
                 if self.held + size > REMEMBERED_CHARS:
