@@ -10,13 +10,14 @@ items, level by level, until one partition holds them or nothing merges.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,44 +34,62 @@ BINS_PER_TASK = 100_000
 #: The split pattern of byte-level vocabularies: contractions, letters, digits, signs, white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A space that starts a word.  No token crosses it.
+WORD_SPACE = re.compile(r" (?=\S)")
+
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Token ids by the tokens' bytes.
+
+    Byte-level vocabularies write visible bytes as their own characters and the
+    others, in order, as the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
+
+
 class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes.
+    """Token ids of texts as little-endian 32-bit bytes, for byte-level vocabularies whose ids follow the order of merges.
 
-    Tokens never cross the words that the vocabulary's split pattern finds, so a
-    word met before is not encoded again.
+    Tokens never cross a space that starts a word, so a word met before is not
+    encoded again.  Texts that hold a special token's string go through the
+    tokenizer file's own rules as wholes.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = regex.compile(WORD_PATTERN).findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = byte_ranks(self.tokenizer.get_vocab(with_added_tokens=False))
+        self.words = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.words.encode_ordinary(text)).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             if any(s in text for s in self.special):
-                yield self._ids([text])[0]
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
                 continue
-            words = self.words(text)
-            new = [w for w in set(words) if w not in self.known]
+            first, *words = WORD_SPACE.split(text)
+            new = set(words).difference(self.known)
             if new:
                 size = sum(map(len, new)) + 2 * PART_OVERHEAD * len(new)
                 if self.held + size > REMEMBERED_CHARS:
                     self.known, self.held = {}, 0
-                    new = list(set(words))
+                    new = set(words)
                 self.held += size
-                self.known.update(zip(new, self._ids(new), strict=True))
-            yield b"".join(map(self.known.__getitem__, words))
+                self.known.update((w, self._ids(" " + w)) for w in new)
+            yield self._ids(first) + b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
