@@ -51,7 +51,7 @@ class PieceCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         parts = [split_safely(t) if t else [] for t in texts]
-        new = set().union(*parts) - self.known.keys()
+        new = set().union(*parts).difference(self.known)
         size = sum(map(len, new)) + PART_OVERHEAD * len(new)
         if self.held + size > REMEMBERED_CHARS:
             self.known, self.held = {}, 0
