@@ -2,13 +2,14 @@
 
 The index holds a sparse suffix array for each batch of documents.  Of every
 string of LENGTH bytes, the position whose opening has the least hash is sampled,
-so equal strings sample the same position.  A row of the array stands for the run
-of strings that share a sampled position; rows are ordered by the hash of the
-suffix's opening, which brings equal openings together.  A new batch is scanned
+so equal strings sample the same position.  A row of the array stands for a run of
+neighbouring strings that share a sampled position and have it in the same half;
+rows are ordered by the hash of the core, the bytes that all such strings share,
+which brings equal cores together.  A new batch is scanned
 against the levels that exist, and levels of similar size are then merged, so
 that n batches leave about log(n) levels.
 
-Rows with the same opening are compared by their whole content.  Where runs only
+Rows with the same core are compared by their whole content.  Where runs only
 overlap, their strings are compared one by one.
 """
 
@@ -27,8 +28,10 @@ from hourglass.llm.storage import checkpointed, written
 from hourglass.llm.words import chunks, mix, powers
 
 LENGTH = 100
-#: Bytes of a suffix's opening.
-OPENING = 32
+#: Bytes of a suffix's opening, whose hash decides which position is sampled.
+OPENING = 16
+#: A string whose sampled position lies at least so many bytes after its start has it in the second half.
+HALF = (LENGTH - OPENING + 1) // 2
 #: Documents of a batch.
 BATCH_DOCUMENTS = 50_000_000
 #: Bytes of one text that are handled at once.
@@ -36,7 +39,7 @@ PART = 8 << 20
 
 _PLACE = np.uint64((1 << 24) - 1)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-SUFFIX = "doc_id long, start long, strings int, opening long, content long, again boolean"
+SUFFIX = "doc_id long, start long, strings int, core long, content long, again boolean"
 
 
 def prefix_sums(body: np.ndarray) -> np.ndarray:
@@ -60,7 +63,7 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, start in the text, number of strings, opening, content and repetition of each run of strings."""
+    """Row, start in the text, number of strings, core, content and repetition of each run of strings."""
     found = []
     for at in range(0, max(len(body) - LENGTH + 1, 0), PART):
         part = body[at : at + PART + LENGTH - 1]
@@ -75,14 +78,16 @@ def runs(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         begin, text, sampled = begin[whole], text[whole], sampled[whole].astype(np.int64)
         if not len(begin):
             continue
-        new = np.flatnonzero(np.concatenate([[True], (sampled[1:] != sampled[:-1]) | (text[1:] != text[:-1])]))
+        late = sampled - (begin - at) >= HALF
+        new = np.flatnonzero(np.concatenate([[True], (sampled[1:] != sampled[:-1]) | (late[1:] != late[:-1]) | (text[1:] != text[:-1])]))
         size = np.diff(np.append(new, len(begin)))
-        first = begin[new] - at
-        found.append((text[new], begin[new] - offsets[text[new]], size, opening[sampled[new]], hashes(sums, first, first + size - 1 + LENGTH)))
+        first, late, place = begin[new] - at, late[new], sampled[new]
+        core = hashes(sums, place - HALF * late, np.where(late, place + OPENING, place + LENGTH - HALF + 1)) ^ late
+        found.append((text[new], begin[new] - offsets[text[new]], size, core, hashes(sums, first, first + size - 1 + LENGTH)))
     if not found:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
-    row, start, size, opening, content = (np.concatenate(c) for c in zip(*found, strict=True))
-    return row, start, size, opening.view(np.int64), content.view(np.int64), repeats(row, content)
+    row, start, size, core, content = (np.concatenate(c) for c in zip(*found, strict=True))
+    return row, start, size, core.view(np.int64), content.view(np.int64), repeats(row, content)
 
 
 def repeats(row: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -99,9 +104,9 @@ def suffixes(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, body, offsets in chunks(batch.column("text")):
-                row, start, size, opening, content, again = runs(body, offsets)
-                columns = [ids[row + first], start, size.astype(np.int32), opening, content, again]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "strings", "opening", "content", "again"])
+                row, start, size, core, content, again = runs(body, offsets)
+                columns = [ids[row + first], start, size.astype(np.int32), core, content, again]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "strings", "core", "content", "again"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, SUFFIX)
 
@@ -139,23 +144,17 @@ def repeated_runs(new: DataFrame, levels: list[DataFrame], texts: DataFrame) ->
     of them.  New documents have larger ids than indexed ones.
     """
     known = reduce(DataFrame.unionByName, levels, new.where("not again"))
-    common = checkpointed(known.groupBy("opening").agg(F.count("start").alias("n")).where("n > 1").select("opening"))
-    shared = written(known.drop("again").join(common, "opening"))
-    first = checkpointed(
-        shared.groupBy("opening", "content").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("copies"))
-    )
+    common = checkpointed(known.groupBy("core").agg(F.count("start").alias("n")).where("n > 1").select("core"))
+    shared = written(known.drop("again").join(common, "core"))
+    run = F.struct("doc_id", "start", "strings")
+    first = checkpointed(shared.groupBy("core", "content").agg(F.min(run).alias("first"), F.count("doc_id").alias("copies")))
     stop = F.col("start") + F.col("strings") + (LENGTH - 1)
     again = new.where("again").select("doc_id", "start", stop.alias("stop"))
-    later = (
-        shared.join(first.where("copies > 1"), ["opening", "content"]).where("doc_id > first_id").select("doc_id", "start", stop.alias("stop"))
-    )
-    mixed = first.groupBy("opening").agg(F.count("content").alias("n")).where("n > 1").select("opening")
-    apart = (
-        shared.join(first.join(mixed, "opening").select("content", F.col("first_id").alias("doc_id"), "opening"), ["opening", "content", "doc_id"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    )
-    strings = checkpointed(string_hashes(texts.join(apart, "doc_id")))
+    copied = first.where("copies > 1").select("core", "content", F.col("first.doc_id").alias("first_id"))
+    later = shared.join(copied, ["core", "content"]).where("doc_id > first_id").select("doc_id", "start", stop.alias("stop"))
+    mixed = first.groupBy("core").agg(F.count("content").alias("n")).where("n > 1").select("core")
+    apart = first.join(mixed, "core").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    strings = written(string_hashes(texts.join(apart, "doc_id")))
     earliest = strings.groupBy("value").agg(F.min("doc_id").alias("first_id"), F.count("start").alias("n")).where("n > 1")
     single = strings.join(earliest, "value").where("again or doc_id > first_id")
     return reduce(DataFrame.unionAll, [again, later, single.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))])
@@ -173,7 +172,7 @@ class SuffixIndex:
         while self.levels and self.levels[-1][0] <= documents:
             size, level = self.levels.pop()
             rows, documents = rows.unionByName(level), documents + size
-        self.levels.append((documents, written(rows.repartition("opening").sortWithinPartitions("opening"))))
+        self.levels.append((documents, written(rows.repartition("core").sortWithinPartitions("core"))))
 
 
 def repeated_bytes(docs: DataFrame, batch_documents: int = BATCH_DOCUMENTS) -> DataFrame:
