@@ -1,15 +1,21 @@
 """Scores of texts under a language model learned from the corpus.
 
-The model is a weighted backoff automaton.  Its first state has an arc for each
-word of the training text and for the end of a text, and a failure arc to the
-spelling states, with as much weight as there are different words.  The spelling
+The model is a weighted backoff automaton.  Its states are the last two words, the
+last word and no word.  Each has an arc for every word, or end of a text, that
+followed it in the training text, and a failure arc to the next shorter context,
+with as much weight as it has different followers.  The state without a word fails
+to the spelling states, with as much weight as there are different words.  The spelling
 states are the smoothed n-grams of the bytes of infrequent words: contexts of up
 to CONTEXT bytes that make up a large enough share of them.  Where a context never
-met the next byte, its own failure arc leads to the next shorter context.  One pass
-from left to right carries the state and adds up log-probabilities.
+met the next byte, its own failure arc leads to the next shorter context.
 
-At most FREQUENT words and STATES contexts of a length can be large enough to be
-held in each task, whatever the corpus; the counts of all other words are joined.
+The log-probability of a word is that of the word alone, plus the failure weights of
+its contexts, plus a gain for each context that the word is known to follow.  So a
+text's score is a sum over its words, pairs and triples of words, and each of these
+can be looked up by itself.
+
+At most FREQUENT words, pairs and triples and STATES contexts of a length can be large
+enough to be held in each task, whatever the corpus; the values of all others are joined.
 
 Beside it stands a plain word model with add-one smoothing.
 """
@@ -42,6 +48,9 @@ END = 0x0A
 #: Counts that a task holds before it passes them on.
 HELD_COUNTS = 2_000_000
 
+#: Stand for the start and the end of a text among the hashes of words.
+TEXT_START, TEXT_END = 0x5354415254, 0x454E44
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -116,6 +125,122 @@ def corpus_counts(docs: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.
     return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def linked(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One code for two; the same as Spark's xxhash64(before, last)."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, k: (x << np.uint64(k)) | (x >> np.uint64(64 - k))
+    code = np.full(len(last), 42, dtype=np.uint64)
+    for part in (before, last):
+        code = (code + p5 + np.uint64(8)) ^ (turn(part.view(np.uint64) * p2, 31) * p1)
+        code = turn(code, 27) * p1 + p4
+        code = (code ^ (code >> np.uint64(33))) * p2
+        code = (code ^ (code >> np.uint64(29))) * p3
+        code ^= code >> np.uint64(32)
+    return code.view(np.int64)
+
+
+_NO_WORDS = linked(np.array([TEXT_START]), np.array([TEXT_START]))
+
+
+def word_pairs(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and text end: its text, the word before, itself, the pair before and its own pair."""
+    starts, ends, at = word_spans(body, offsets)
+    word = np.insert(word_hashes(body, starts, ends).view(np.int64), at[1:], TEXT_END)
+    first = at[:-1] + np.arange(len(at) - 1)
+    before = np.roll(word, 1)
+    before[first] = TEXT_START
+    pair = linked(before, word)
+    pair_before = np.roll(pair, 1)
+    pair_before[first] = _NO_WORDS
+    return np.repeat(np.arange(len(at) - 1), np.diff(at) + 1), before, word, pair_before, pair
+
+
+def follower_counts(docs: DataFrame, words: int) -> DataFrame:
+    """before, last and n: how often each context of `words` words is followed by each word.
+
+    With one word, `last` is the word that follows; with two, `before` and `last`
+    are the pairs of words that overlap in the middle one.
+    """
+
+    def total(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        code, before, last, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        code, at, place = np.unique(code, return_index=True, return_inverse=True)
+        return code, before[at], last[at], np.bincount(place, weights=n).astype(np.int64)
+
+    def rows(_: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], names=["before", "last", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for _, body, offsets in chunks(batch.column("text")):
+                _, before, word, pair_before, pair = word_pairs(body, offsets)
+                found = (pair, before, word) if words == 1 else (linked(pair_before, pair), pair_before, pair)
+                held.append(total([(*found, np.ones(len(word)))]))
+                if sum(len(part[0]) for part in held) > HELD_COUNTS:
+                    held = [total(held)]
+                    if len(held[0][0]) > HELD_COUNTS // 2:
+                        yield from rows(*held.pop())
+        if held:
+            yield from rows(*total(held))
+
+    return docs.select("text").mapInArrow(count, "before long, last long, n long").groupBy("before", "last").agg(F.sum("n").alias("n"))
+
+
+def context_values(counts: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chances and gains of the known followers of each context, and the contexts' failure weights.
+
+    `shorter` has the chance of each follower after the next shorter context.  The
+    smoothing is that of the spelling states (Witten and Bell).
+    """
+    contexts = written(counts.groupBy("before").agg(F.sum("n").alias("total"), F.count("n").alias("kinds")))
+    below = F.col("kinds") * F.col("shorter")
+    known = counts.join(contexts, "before").join(shorter.select(F.col("code").alias("last"), F.col("chance").alias("shorter")), "last")
+    return (
+        written(
+            known.select(
+                F.xxhash64("before", "last").alias("code"),
+                "n",
+                ((F.col("n") + below) / (F.col("total") + F.col("kinds"))).alias("chance"),
+                F.log10(1 + F.col("n") / below).alias("value"),
+            )
+        ),
+        contexts.select(F.col("before").alias("code"), F.col("total").alias("n"), F.log10(F.col("kinds") / (F.col("total") + F.col("kinds"))).alias("value")),
+    )
+
+
+def context_scores(docs: DataFrame, training: DataFrame, chances: DataFrame, limit: float) -> DataFrame:
+    """doc_id and what the words before each word add to the score of a text.
+
+    `chances` has the chance of each word of the training text by itself.
+    """
+    pairs, after_word = context_values(written(follower_counts(training, 1)), chances)
+    triples, after_pair = context_values(written(follower_counts(training, 2)), pairs)
+    values = after_word.unionAll(after_pair).unionAll(pairs.drop("chance")).unionAll(triples.drop("chance"))
+    table = values.where(F.col("n") >= limit).groupBy("code").agg(F.sum("value").alias("value")).orderBy("code").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((table["code"].to_numpy(), table["value"].to_numpy()))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, value = shared.value
+        for batch in batches:
+            for first, body, offsets in chunks(batch.column("text")):
+                size = len(offsets) - 1
+                text, before, _, pair_before, pair = word_pairs(body, offsets)
+                code = np.concatenate([np.repeat(_NO_WORDS, size), before, pair, linked(pair_before, pair)])
+                text = np.concatenate([np.arange(size), text, text, text])
+                place, common = listed(code, frequent)
+                sums = np.bincount(text[common], weights=value[place[common]], minlength=size).astype(float)
+                text, code = text[~common], code[~common]
+                left_at = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=size))])
+                lists = pa.ListArray.from_arrays(pa.array(left_at, type=pa.int32()), pa.array(code[np.argsort(text, kind="stable")]))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, size), pa.array(sums), lists], names=["doc_id", "sum", "rare"])
+
+    found = written(docs.select("doc_id", "text").mapInArrow(look_up, "doc_id long, sum double, rare array<long>"))
+    seldom = found.select("doc_id", F.explode("rare").alias("code")).join(values.where(F.col("n") < limit), "code").select("doc_id", "value")
+    return seldom.unionAll(found.select("doc_id", "sum")).groupBy("doc_id").agg(F.sum("value").alias("context"))
+
+
 @dataclass
 class Automaton:
     """For each state and next symbol: the log10 probability and the next state."""
@@ -252,16 +377,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.count("n").alias("known_rare"), F.sum(F.log10(F.col("n") + 1)).alias("sum_rare"), F.sum(F.log10(chance)).alias("score_rare"))
     )
+    rare_words = scored.where("not held_out").select(F.explode("rare").alias("w")).groupBy("w.code").agg(F.first("w.spelling").alias("spelling"))
+    chances = (
+        rare_words.alias("w").join(words, F.col("w.code") == words["code"]).select("w.code", chance.alias("chance"))
+        .unionAll(words.where(F.col("n") >= limit).select("code", F.col("n") / total))
+        .unionAll(docs.sparkSession.range(1).select(F.lit(TEXT_END).cast("long"), F.lit((ends + 1) / total)))
+    )
+    contexts = context_scores(docs, training, written(chances), limit)
     denominator = float(np.log10(tokens + different + (ends > 0) + 1))
     none = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(seldom, "doc_id", "left").select(
+    return scored.drop("rare").join(seldom, "doc_id", "left").join(contexts, "doc_id").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + none("known_rare") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("sum") + none("sum_rare") + float(np.log10(ends + 1)) - F.col("n_tokens") * denominator).alias("base_score"),
-        (F.col("score") + none("score_rare") + end_score).alias("score"),
+        (F.col("score") + none("score_rare") + end_score + F.col("context")).alias("score"),
     )
 
 

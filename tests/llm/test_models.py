@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -25,6 +26,40 @@ def test_scores(docs, no_docs, texts):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_scores_follow_the_words_before(spark):
+    r = random.Random(3)
+    follow = {w: r.sample("abcdefgh", 3) for w in "abcdefgh"}
+    rows = []
+    for i in range(200):
+        words = [r.choice("abcdefgh")]
+        while len(words) < 12:
+            words.append(r.choice(follow[words[-1]]) if r.random() < 0.9 else r.choice("abcdefgh"))
+        rows.append((i, words))
+    rows.append((1000, sorted(rows[0][1])))
+    counts = [Counter(), Counter(), Counter()]
+    for i, words in rows:
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            line = ["^", "^", *words, "$"]
+            for k in range(2, len(line)):
+                counts[0][(line[k],)] += 1
+                counts[1][tuple(line[k - 1 : k + 1])] += 1
+                counts[2][tuple(line[k - 2 : k + 1])] += 1
+    total = sum(counts[0].values()) + len(counts[0])
+
+    def chance(gram: tuple) -> float:
+        if len(gram) == 1:
+            return (counts[0][gram] + (gram == ("$",))) / total
+        after = [n for g, n in counts[len(gram) - 1].items() if g[:-1] == gram[:-1]]
+        return (counts[len(gram) - 1][gram] + len(after) * chance(gram[1:])) / (sum(after) + len(after)) if after else chance(gram[1:])
+
+    docs = spark.createDataFrame([document(i, " ".join(words)) for i, words in rows], DOCUMENT)
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    for i, words in rows:
+        line = ["^", "^", *words, "$"]
+        assert math.isclose(found[i], sum(math.log10(chance(tuple(line[k - 2 : k + 1]))) for k in range(2, len(line))), rel_tol=1e-6)
+    assert found[0] > found[1000] + 1
+
+
 def test_automaton_is_a_distribution():
     stream, first = language_model.spelled(np.frombuffer(b"abcabdabc", np.uint8), np.array([0, 3, 6]), np.array([3, 6, 9]))
     codes = language_model.grams(stream, first)
