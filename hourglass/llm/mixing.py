@@ -2,7 +2,7 @@
 
 A classifier fitted on a labelled table gives each document a probability for
 every domain: clean prose, low quality and toxic text.  Each document then gets a
-rate, the number of copies it should have, so that the expected tokens of each
+rate, the expected number of its copies, so that the expected tokens of each
 domain match the targets.  The rates are found by projected gradient steps on
 the weighted squared errors; one step is one aggregation over the documents.
 """
@@ -29,8 +29,6 @@ LEAST_DOCUMENTS = 8
 #: Parts of the labelled texts, one for each step of a pass of the classifier's fit.
 PARTS = 12
 STEPS = 25
-#: A rate this near to a whole number is that number of copies.
-WHOLE = 0.3
 
 _SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -143,21 +141,25 @@ def domain_chances(docs: DataFrame, model: DomainClassifier) -> DataFrame:
 def document_rate(chances: DataFrame, targets: Mapping[str, float], steps: int = STEPS) -> Column:
     """Each document's rate as a column, such that expected tokens match the targets.
 
-    The domain with the largest target is used whole and sets the size of the mix.
-    A domain too scarce for its share is used whole too, not repeated.  Every rate starts at one, moves against the errors and never falls below zero.
+    `chances` has each document's likeliest domain.  Documents of the domain with the
+    largest target are used whole and set the size of the mix; those of a domain
+    without a share are left out.  All other rates start at one, move against the
+    errors and stay between zero and one, so a domain too scarce for its share is
+    used whole too, not repeated.
     """
     totals = lambda rate: [x or 0.0 for x in chances.agg(*(F.sum(F.col("n_tokens") * F.col(d) * rate) for d in DOMAINS)).first()]
-    rate = F.lit(1.0)
-    supply = totals(rate)
-    main = max(range(len(DOMAINS)), key=lambda k: targets[DOMAINS[k]])
-    size = supply[main] / targets[DOMAINS[main]]
-    wanted = [min(targets[d] * size, s) for d, s in zip(DOMAINS, supply, strict=True)]
-    for step in range(steps):
-        now = supply if step == 0 else totals(rate)
-        errors = {d: (x - w) / s for d, x, w, s in zip(DOMAINS, now, wanted, supply, strict=True) if s > 0}
+    main = max(DOMAINS, key=lambda d: targets[d])
+    unwanted = [d for d in DOMAINS if targets[d] == 0]
+    bounded = lambda rate: F.when(F.col("domain") == main, 1.0).when(F.col("domain").isin(unwanted), 0.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), rate)))
+    supply = totals(F.lit(1.0))
+    rate = bounded(F.lit(1.0))
+    for _ in range(steps):
+        now = totals(rate)
+        size = now[DOMAINS.index(main)] / targets[main]
+        errors = {d: (x - min(targets[d] * size, s)) / s for d, x, s in zip(DOMAINS, now, supply, strict=True) if s > 0 and d != main}
         if all(abs(e) < 1e-3 for e in errors.values()):
             break
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * e for d, e in errors.items()), F.lit(0.0)))
+        rate = bounded(rate - sum((F.col(d) * e for d, e in errors.items()), F.lit(0.0)))
     return rate
 
 
@@ -165,21 +167,15 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     """doc_id, n_tokens, domain probabilities, likeliest domain, rate and copies of each document.
 
     Copies are the rate rounded up or down at random by its fraction, from a hash
-    of doc_id, except that a rate near a whole number is that number.  A null or
-    empty text has no tokens.  Without labels all domains are equally likely.  Rows are
+    of doc_id, so that on average they equal the rate.  A null or empty text has no tokens.  Without labels all domains are equally likely.  Rows are
     neither merged nor dropped; an empty table gives no rows, and other columns
     are ignored.
     """
-    chances = checkpointed(domain_chances(docs, fit_classifier(docs, labels)))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE
     likeliest = F.greatest(*DOMAINS)
     domain = F.coalesce(*(F.when(F.col(d) == likeliest, d) for d in DOMAINS))
-    return (
-        chances.withColumn("domain", domain)
-        .withColumn("rate", document_rate(chances, targets))
-        .withColumn("copies", F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int"))
-    )
+    chances = checkpointed(domain_chances(docs, fit_classifier(docs, labels)).withColumn("domain", domain))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return chances.withColumn("rate", document_rate(chances, targets)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def keep_mixed(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:

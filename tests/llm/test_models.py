@@ -89,6 +89,19 @@ def test_mix_meets_targets_and_drops_toxic_text(spark, no_docs):
     assert mixing.mix_documents(docs, labels.limit(0)).count() == len(found)
 
 
+def test_copies_have_the_target_shares(spark):
+    # Made-up texts: a word of its own marks each domain.
+    marks = {0: "garden", 1: "###", 2: "vile"}
+    labels = lambda ids: spark.createDataFrame([(i, int(i % 3 != 1), int(i % 3 == 2)) for i in ids], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame([document(i, f"{prose(i, 15)} {marks[i % 3]} {marks[i % 3]}") for i in range(3000)], DOCUMENT)
+    for low_quality in (0.05, 0.45):
+        targets = {"clean": 1 - low_quality, "low_quality": low_quality, "toxic": 0.0}
+        copied = np.zeros(3)
+        for r in mixing.mix_documents(docs, labels(range(1500)), targets).collect():
+            copied[r.doc_id % 3] += r.n_tokens * r.copies
+        assert np.allclose(copied / copied.sum(), list(targets.values()), atol=0.02)
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(1500, 32))
