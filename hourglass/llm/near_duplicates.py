@@ -3,7 +3,8 @@
 Texts with equal shingle sets form one class.  Each class has the minima of
 many universal hashes over its set; bands of minima put similar classes into
 common buckets.  Every class is compared with the first class of its buckets:
-signatures first, then the full sets.  Where a group of similar classes still
+signatures first, then the full sets.  Those not close to it are compared with the
+first of those left over, and so on until none is left.  Where a group of similar classes still
 falls apart, the parts are compared with each other, so that no bucket emits all
 its pairs and no link is missed because its two ends met in a third text's
 bucket.  Components of the confirmed links are the groups of near duplicates.
@@ -29,6 +30,8 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 #: Sign bits of two signatures that agree at least, of 128; a pair at the limit has 112 on average, with a deviation of 3.7.
 AGREEING = 94
+#: Sign bits that agree where one class can stand for another: whatever is similar to the one then has signs like the other's.
+CLOSE = 110
 #: Open classes that one task compares with their group.
 BLOCK_ROWS = 128
 
@@ -97,8 +100,8 @@ def shingles_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def signs_agree(a: str, b: str) -> Column:
-    return F.expr(f"128 - bit_count({a}.sign_a ^ {b}.sign_a) - bit_count({a}.sign_b ^ {b}.sign_b)") >= AGREEING
+def signs_agree(a: str, b: str, least: int = AGREEING) -> Column:
+    return F.expr(f"128 - bit_count({a}.sign_a ^ {b}.sign_a) - bit_count({a}.sign_b ^ {b}.sign_b)") >= least
 
 
 def sets_agree(a: str, b: str) -> Column:
@@ -109,18 +112,53 @@ def sets_agree(a: str, b: str) -> Column:
     return F.when(near, (100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * (n + m)).otherwise(False)
 
 
+def pairs_left_over(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """a and b: the like classes of each bucket, from rows sorted by bucket and class.
+
+    In each round all buckets compare their classes with their first one; the first
+    and those close to it leave.
+    """
+
+    def compare(key: np.ndarray, a: np.ndarray, *signs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        while len(key):
+            new = np.append(True, key[1:] != key[:-1])
+            first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            agree = 128 - sum(np.bitwise_count((s ^ s[first]).view(np.uint64)).astype(np.int64) for s in signs)
+            like = ~new & (agree >= AGREEING)
+            if like.any():
+                yield pa.RecordBatch.from_arrays([pa.array(a[like]), pa.array(a[first][like])], names=["a", "b"])
+            stay = ~new & (agree < CLOSE)
+            key, a, *signs = (c[stay] for c in (key, a, *signs))
+
+    held: list[list[np.ndarray]] = []
+    for batch in rows:
+        columns = [c.to_numpy() for c in batch.columns]
+        if not len(batch):
+            continue
+        last = int(np.searchsorted(columns[0], columns[0][-1]))
+        if held and (last or held[-1][0][-1] != columns[0][0]):
+            yield from compare(*map(np.concatenate, zip(*held, [c[:last] for c in columns], strict=True)))
+            held = []
+        elif last:
+            yield from compare(*(c[:last] for c in columns))
+        held.append([c[last:] for c in columns])
+    if held:
+        yield from compare(*map(np.concatenate, zip(*held, strict=True)))
+
+
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """a and b: each class with the first class of every bucket it is in, if their signatures agree."""
+    """a and b: classes with a common bucket whose signatures agree, enough of them to connect all that do."""
     buckets = classes.select(F.col("doc_id").alias("a"), F.explode("bands").alias("key"))
-    first = buckets.groupBy("key").agg(F.min("a").alias("b"), F.count("a").alias("n")).where("n > 1").drop("n")
-    pairs = buckets.join(first, "key").where("a != b").select("a", "b").distinct()
+    first = buckets.groupBy("key").agg(F.min("a").alias("b"), F.count("a").alias("n")).where("n > 1")
+    pairs = buckets.join(first, "key").where("a != b").groupBy("a", "b").agg(F.collect_list(F.when(F.col("n") > 2, F.col("key"))).alias("keys"))
     signs = classes.select("doc_id", "sign_a", "sign_b")
-    return (
+    compared = checkpointed(
         pairs.join(signs.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(signs.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(signs_agree("x", "y"))
-        .select("a", "b")
+        .select("a", "b", signs_agree("x", "y").alias("like"), F.when(~signs_agree("x", "y", CLOSE), F.col("keys")).alias("keys"), "x.sign_a", "x.sign_b")
     )
+    left = compared.select(F.explode("keys").alias("key"), "a", "sign_a", "sign_b").repartition("key").sortWithinPartitions("key", "a")
+    return compared.where("like").select("a", "b").unionAll(left.mapInArrow(pairs_left_over, "a long, b long")).distinct()
 
 
 def links_between_parts(members: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hourglass.llm.components import connected_components
-from hourglass.llm.near_duplicates import keep_first_of_group, near_duplicate_groups
+from hourglass.llm.near_duplicates import candidate_pairs, keep_first_of_group, near_duplicate_groups
 from hourglass.llm.repeated_text import without_repeats
 
 
@@ -27,6 +27,13 @@ def test_groups_equal_those_of_all_pairs(docs, no_docs, texts):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_like_classes_meet_behind_an_unlike_one(spark):
+    signs = {1: 0, 2: -1, 3: -1, 4: 0x0F0F0F0F0F0F0F0F, 5: 0x0F0F0F0F0F0F0F0F, 6: -1}
+    rows = [(i, 100, [7, 8] if i < 6 else [9], s, s) for i, s in signs.items()]
+    classes = spark.createDataFrame(rows, "doc_id long, n_shingles long, bands array<long>, sign_a long, sign_b long")
+    assert {(r.a, r.b) for r in candidate_pairs(classes).collect()} == {(3, 2), (5, 4)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
