@@ -32,6 +32,8 @@ HASHES = BANDS * BAND_ROWS
 AGREEING = 94
 #: Sign bits that agree where one class can stand for another: whatever is similar to the one then has signs like the other's.
 CLOSE = 110
+#: Sets of at most this many shingles are compared in full, whatever their signs.
+SMALL = 16
 #: Open classes that one task compares with their group.
 BLOCK_ROWS = 128
 
@@ -49,6 +51,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def sign_bits(least: np.ndarray) -> np.ndarray:
+    """A well-mixed bit of each minimum, as two numbers of 64 bits."""
+    own = np.arange(HASHES, dtype=np.uint64) << np.uint64(32)
+    return np.packbits((mix(least.astype(np.uint64) | own) >> np.uint64(63)).astype(np.uint8)).view(np.int64)
+
+
 def band_keys(least: np.ndarray) -> np.ndarray:
     """A key for each band; equal keys mean equal minima in the same band."""
     rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64)
@@ -70,9 +78,8 @@ def signatures(docs: DataFrame) -> DataFrame:
             for row, shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
                 sizes[row] = len(shingles)
                 least = minima(shingles)
-                bits = np.packbits((least & 1).astype(np.uint8)).view(np.int64)
                 total = np.array([np.bitwise_xor.reduce(mix(shingles)), shingles.sum(dtype=np.uint64)], dtype=np.uint64)
-                marks[:, row] = [*total.view(np.int64), *bits]
+                marks[:, row] = [*total.view(np.int64), *sign_bits(least)]
                 keys[row] = band_keys(least)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, type=pa.int32()), pa.array(keys.ravel()))
             columns = [batch.column("doc_id"), pa.array(sizes), pa.array(marks[0]), pa.array(marks[1]), lists, pa.array(marks[2]), pa.array(marks[3])]
@@ -104,6 +111,11 @@ def signs_agree(a: str, b: str, least: int = AGREEING) -> Column:
     return F.expr(f"128 - bit_count({a}.sign_a ^ {b}.sign_a) - bit_count({a}.sign_b ^ {b}.sign_b)") >= least
 
 
+def may_agree(a: str, b: str) -> Column:
+    """Whether two sets are worth comparing in full."""
+    return signs_agree(a, b) | (F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") <= SMALL)
+
+
 def sets_agree(a: str, b: str) -> Column:
     """Whether two full sets reach the similarity limit; sets of too different sizes are not compared."""
     n, m = F.size(f"{a}.shingles"), F.size(f"{b}.shingles")
@@ -119,16 +131,16 @@ def pairs_left_over(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     and those close to it leave.
     """
 
-    def compare(key: np.ndarray, a: np.ndarray, *signs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compare(key: np.ndarray, a: np.ndarray, size: np.ndarray, *signs: np.ndarray) -> Iterator[pa.RecordBatch]:
         while len(key):
             new = np.append(True, key[1:] != key[:-1])
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
             agree = 128 - sum(np.bitwise_count((s ^ s[first]).view(np.uint64)).astype(np.int64) for s in signs)
-            like = ~new & (agree >= AGREEING)
+            like = ~new & ((agree >= AGREEING) | (np.maximum(size, size[first]) <= SMALL))
             if like.any():
                 yield pa.RecordBatch.from_arrays([pa.array(a[like]), pa.array(a[first][like])], names=["a", "b"])
             stay = ~new & (agree < CLOSE)
-            key, a, *signs = (c[stay] for c in (key, a, *signs))
+            key, a, size, *signs = (c[stay] for c in (key, a, size, *signs))
 
     held: list[list[np.ndarray]] = []
     for batch in rows:
@@ -151,13 +163,13 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     buckets = classes.select(F.col("doc_id").alias("a"), F.explode("bands").alias("key"))
     first = buckets.groupBy("key").agg(F.min("a").alias("b"), F.count("a").alias("n")).where("n > 1")
     pairs = buckets.join(first, "key").where("a != b").groupBy("a", "b").agg(F.collect_list(F.when(F.col("n") > 2, F.col("key"))).alias("keys"))
-    signs = classes.select("doc_id", "sign_a", "sign_b")
+    signs = classes.select("doc_id", "n_shingles", "sign_a", "sign_b")
     compared = checkpointed(
         pairs.join(signs.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(signs.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .select("a", "b", signs_agree("x", "y").alias("like"), F.when(~signs_agree("x", "y", CLOSE), F.col("keys")).alias("keys"), "x.sign_a", "x.sign_b")
+        .select("a", "b", may_agree("x", "y").alias("like"), F.when(~signs_agree("x", "y", CLOSE), F.col("keys")).alias("keys"), "x.n_shingles", "x.sign_a", "x.sign_b")
     )
-    left = compared.select(F.explode("keys").alias("key"), "a", "sign_a", "sign_b").repartition("key").sortWithinPartitions("key", "a")
+    left = compared.select(F.explode("keys").alias("key"), "a", "n_shingles", "sign_a", "sign_b").repartition("key").sortWithinPartitions("key", "a")
     return compared.where("like").select("a", "b").unionAll(left.mapInArrow(pairs_left_over, "a long, b long")).distinct()
 
 
@@ -182,7 +194,7 @@ def links_between_parts(members: DataFrame) -> DataFrame:
     apart = (F.col("x.part") != F.col("y.part")) & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     same = (F.col("x.group") == F.col("y.group")) & (F.col("x.block") == F.col("y.block"))
     return (
-        x.join(y, same & apart & F.when(signs_agree("x", "y"), sets_agree("x", "y")).otherwise(False))
+        x.join(y, same & apart & F.when(may_agree("x", "y"), sets_agree("x", "y")).otherwise(False))
         .select(F.col("x.part").alias("a"), F.col("y.part").alias("b"))
         .distinct()
     )
@@ -217,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     parts = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "part")
     placed = checkpointed(groups.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
-    members = placed.join(signed.select("doc_id", "sign_a", "sign_b"), "doc_id").join(sets, "doc_id")
+    members = placed.join(signed.select("doc_id", "n_shingles", "sign_a", "sign_b"), "doc_id").join(sets, "doc_id")
     joined = connected_components(links_between_parts(members)).withColumnRenamed("node", "part")
     merged = placed.join(joined, "part", "left").select("doc_id", F.coalesce("component", "part").alias("component"))
     return (

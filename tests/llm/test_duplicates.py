@@ -5,6 +5,7 @@ from __future__ import annotations
 from hourglass.llm.components import connected_components
 from hourglass.llm.near_duplicates import candidate_pairs, keep_first_of_group, near_duplicate_groups
 from hourglass.llm.repeated_text import without_repeats
+from tests.llm.conftest import DOCUMENT, document, prose
 
 
 def shingles(text: str | None) -> frozenset:
@@ -34,6 +35,15 @@ def test_like_classes_meet_behind_an_unlike_one(spark):
     assert {(r.a, r.b) for r in candidate_pairs(classes).collect()} == {(3, 2), (5, 4)}
 
 
+def test_short_texts_at_the_limit_are_grouped(spark):
+    rows = []
+    for i in range(0, 1000, 2):
+        text = prose(i, 8)
+        rows += [document(i, text), document(i + 1, " ".join(text.split()[:7]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
