@@ -3,7 +3,7 @@
 Texts with equal shingle sets form one class.  Each class has the minima of
 many universal hashes over its set; bands of minima put similar classes into
 common buckets.  Every class is compared with the first class of its buckets:
-signatures first, then the full sets.  Those not close to it are compared with the
+signatures first, then the full sets.  Those unlike it are compared with the
 first of those left over, and so on until none is left.  Where a group of similar classes still
 falls apart, the parts are compared with each other, so that no bucket emits all
 its pairs and no link is missed because its two ends met in a third text's
@@ -30,8 +30,6 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 #: Sign bits of two signatures that agree at least, of 128; a pair at the limit has 112 on average, with a deviation of 3.7.
 AGREEING = 94
-#: Sign bits that agree where one class can stand for another: whatever is similar to the one then has signs like the other's.
-CLOSE = 110
 #: Sets of at most this many shingles are compared in full, whatever their signs.
 SMALL = 16
 #: Open classes that one task compares with their group.
@@ -107,8 +105,8 @@ def shingles_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def signs_agree(a: str, b: str, least: int = AGREEING) -> Column:
-    return F.expr(f"128 - bit_count({a}.sign_a ^ {b}.sign_a) - bit_count({a}.sign_b ^ {b}.sign_b)") >= least
+def signs_agree(a: str, b: str) -> Column:
+    return F.expr(f"128 - bit_count({a}.sign_a ^ {b}.sign_a) - bit_count({a}.sign_b ^ {b}.sign_b)") >= AGREEING
 
 
 def may_agree(a: str, b: str) -> Column:
@@ -128,7 +126,7 @@ def pairs_left_over(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """a and b: the like classes of each bucket, from rows sorted by bucket and class.
 
     In each round all buckets compare their classes with their first one; the first
-    and those close to it leave.
+    and those like it leave.
     """
 
     def compare(key: np.ndarray, a: np.ndarray, size: np.ndarray, *signs: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -139,7 +137,7 @@ def pairs_left_over(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             like = ~new & ((agree >= AGREEING) | (np.maximum(size, size[first]) <= SMALL))
             if like.any():
                 yield pa.RecordBatch.from_arrays([pa.array(a[like]), pa.array(a[first][like])], names=["a", "b"])
-            stay = ~new & (agree < CLOSE)
+            stay = ~new & ~like
             key, a, size, *signs = (c[stay] for c in (key, a, size, *signs))
 
     held: list[list[np.ndarray]] = []
@@ -159,7 +157,7 @@ def pairs_left_over(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """a and b: classes with a common bucket whose signatures agree, enough of them to connect all that do."""
+    """a and b: classes with a common bucket that may agree; each joins the first class of a bucket that it is like."""
     buckets = classes.select(F.col("doc_id").alias("a"), F.explode("bands").alias("key"))
     first = buckets.groupBy("key").agg(F.min("a").alias("b"), F.count("a").alias("n")).where("n > 1")
     pairs = buckets.join(first, "key").where("a != b").groupBy("a", "b").agg(F.collect_list(F.when(F.col("n") > 2, F.col("key"))).alias("keys"))
@@ -167,7 +165,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     compared = checkpointed(
         pairs.join(signs.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(signs.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .select("a", "b", may_agree("x", "y").alias("like"), F.when(~signs_agree("x", "y", CLOSE), F.col("keys")).alias("keys"), "x.n_shingles", "x.sign_a", "x.sign_b")
+        .select("a", "b", may_agree("x", "y").alias("like"), F.when(~may_agree("x", "y"), F.col("keys")).alias("keys"), "x.n_shingles", "x.sign_a", "x.sign_b")
     )
     left = compared.select(F.explode("keys").alias("key"), "a", "n_shingles", "sign_a", "sign_b").repartition("key").sortWithinPartitions("key", "a")
     return compared.where("like").select("a", "b").unionAll(left.mapInArrow(pairs_left_over, "a long, b long")).distinct()
