@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables_dir
+from shared_tables import tables_dir
 from hourglass.__main__ import main
 from hourglass.schemas import BATCH_VIEW_COLUMNS
 from hourglass.sources import tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_over, tables_dir
+from shared_tables import assert_same_rows, duck_over, tables_dir
 from hourglass.operators import activity as act
 from hourglass.operators import offsets as off
 from hourglass.operators import parse as prs

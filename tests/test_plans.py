@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables_dir
+from shared_tables import tables_dir
 from hourglass.operators.activity import activity_by_product, recent_activity
 from hourglass.plans import batch
 from hourglass.sources import tables

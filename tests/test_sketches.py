@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from shared_tables import tables_dir
 from hourglass.operators import sketches
 from hourglass.plans import batch
 from hourglass.schemas import KEY

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from shared_tables import tables_dir
 from hourglass.operators.activity import activity_by_product
 from hourglass.operators.parse import parse_log_lines
 from hourglass.plans import batch

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_over, tables_dir
+from shared_tables import duck_over, tables_dir
 from hourglass.operators.parse import PARSED_ENVELOPES_SQL
 from hourglass.streaming import running, speed_layer
 from hourglass.streaming.expiry import IDLE_TIMEOUT_MS
