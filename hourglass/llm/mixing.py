@@ -13,10 +13,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.storage import checkpointed
+from hourglass.llm.storage import checkpointed, written
 from hourglass.llm.words import chunks, mix, word_hashes, word_spans
 
 DOMAINS = ("clean", "low_quality", "toxic")
@@ -60,26 +61,12 @@ class DomainClassifier:
         pair = np.unique(text[known] * len(self.features) + at[known])
         return pair // len(self.features), pair % len(self.features), n_words
 
-    def fit(self, texts: pa.Array, domains: np.ndarray, passes: int = 10, rate: float = 0.02, shrink: float = 1e-3) -> None:
-        codes = []
-        for _, body, offsets in chunks(texts):
-            text, code, _ = text_features(body, offsets)
-            order = np.lexsort((code, text))
-            text, code = text[order], code[order]
-            new = np.ones(len(code), dtype=bool)
-            new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
-            codes.append(code[new])
-        if not codes or not len(domains):
+    def fit(self, features: np.ndarray, row: np.ndarray, column: np.ndarray, domains: np.ndarray, passes: int = 10, rate: float = 0.02, shrink: float = 1e-3) -> None:
+        """Fit to texts given as pairs of text and feature number, and each text's domain."""
+        if not len(domains):
             return
-        code, n = np.unique(np.concatenate(codes), return_counts=True)
-        self.features = code[n >= LEAST_DOCUMENTS]
-        self.weights = np.zeros((len(self.features) + 1, len(DOMAINS)))
-        rows, columns = [], []
-        for first, body, offsets in chunks(texts):
-            row, column, _ = self.present(body, offsets)
-            rows.append(row + first)
-            columns.append(column)
-        row, column = np.concatenate(rows), np.concatenate(columns)
+        self.features = features
+        self.weights = np.zeros((len(features) + 1, len(DOMAINS)))
         place = np.random.default_rng(0).permutation(len(domains))
         row = place[row]
         order = np.argsort(row, kind="stable")
@@ -110,15 +97,48 @@ class DomainClassifier:
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DomainClassifier:
-    """A classifier fitted on a random sample of at most `most` labelled documents."""
+    """A classifier fitted on a random sample of at most `most` labelled documents.
+
+    Tasks find the features of the sample; the driver gets their numbers, 4 bytes each, and no text.
+    """
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
     known = labels.select(F.col("doc_id"), domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
+
+    def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, body, offsets in chunks(batch.column("text")):
+                text, code, _ = text_features(body, offsets)
+                order = np.lexsort((code, text))
+                text, code = text[order], code[order]
+                new = np.ones(len(code), dtype=bool)
+                new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
+                ends = np.searchsorted(text[new], np.arange(len(offsets))).astype(np.int32)
+                codes = pa.ListArray.from_arrays(pa.array(ends), pa.array(code[new].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("domain").slice(first, len(codes)), codes], names=["domain", "codes"])
+
+    marked = written(texts.mapInArrow(distinct_features, "domain int, codes array<long>"))
+    common = marked.select(F.explode("codes").alias("code")).groupBy("code").count().where(F.col("count") >= LEAST_DOCUMENTS).select("code")
+    features = np.sort(common.toArrow()["code"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(features)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code = batch.column("codes").flatten().to_numpy().view(np.uint64)
+            text = np.repeat(np.arange(len(batch)), np.diff(batch.column("codes").offsets.to_numpy()))
+            known = np.isin(code, shared.value)
+            ends = np.searchsorted(text[known], np.arange(len(batch) + 1)).astype(np.int32)
+            numbers = np.searchsorted(shared.value, code[known]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
+            yield pa.RecordBatch.from_arrays([batch.column("domain"), lists], names=["domain", "features"])
+
+    table = marked.mapInArrow(numbered, "domain int, features array<int>").toArrow()
     model = DomainClassifier()
-    texts = table["text"].combine_chunks()
-    texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    model.fit(texts, table["domain"].to_numpy().astype(np.int64))
+    lengths = [pc.list_value_length(c).to_numpy(zero_copy_only=False) for c in table["features"].chunks]
+    row = np.repeat(np.arange(len(table), dtype=np.int32), np.concatenate([np.zeros(0, dtype=np.int32), *lengths]))
+    column = np.concatenate([np.zeros(0, dtype=np.int32), *(c.flatten().to_numpy() for c in table["features"].chunks)])
+    model.fit(features, row, column, table["domain"].to_numpy())
     return model
 
 
