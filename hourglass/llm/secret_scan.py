@@ -10,6 +10,8 @@ class.  Well-known harmless strings are on an allow-list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 8, 16, 32
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-#: A string of key characters with a letter and a digit, not part of a longer word.
-CANDIDATE = r"(?<![\p{L}\p{N}+/_=.-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}(?![\p{L}\p{N}+/_=-])"
+#: A string of key characters with a letter and a digit, not part of a longer word.  Further such strings may
+#: follow after dots, and a short word and a dot may stand before, as in signed tokens and keys with a prefix.
+CANDIDATE = (
+    r"(?<![\p{L}\p{N}+/_=.-])(?:[A-Za-z0-9_-]{1,19}\.)?+(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+    r"[A-Za-z0-9+/_=-]{20,}+(?:\.[A-Za-z0-9+/_=-]{20,}+)*+(?![\p{L}\p{N}])"
+)
 #: Least entropy, in bits, of a window of a secret, by character class.
 HEX_BITS, MIXED_BITS = 3.0, 3.6
 #: Candidates that are no secrets: UUIDs, dates and times, paths and names made of words, placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
     r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"|^/?([a-z]+|[0-9]+)([/_=-]+([a-z]+|[0-9]+))*/?$"
+    r"|^/?(?:[a-z]++|[0-9]++)(?:[./_=-]++(?:[a-z]++|[0-9]++))*+/?$"
     r"|example|placeholder|0123456789|abcdefgh|(.)\1{5}"
 )
 
@@ -63,34 +69,30 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits, of any `window` characters in a row.
 
-    The state holds how often each character is in the window and the sum of
-    c * log2(c) over these counts c.  One step changes at most two counts.
+    With c the count of a character in the window, the entropy follows from the sum of
+    c * log2(c).  A step changes two counts: that of the character coming in and that
+    of the one going out, so each step costs the same however long the string is.
     """
-    part = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-    none = F.struct(
-        F.expr("cast(map() as map<string,int>)").alias("counts"),
-        F.lit(0.0).alias("sum"),
-        F.lit(float("inf")).alias("least"),
-    )
-    count = lambda counts, c: F.coalesce(F.try_element_at(counts, c), F.lit(0))
+    part = lambda c: c * math.log2(c) if c else 0.0
+    gain = F.lit([part(c + 1) - part(c) for c in range(window)])
 
-    def change(state: Column, c: Column, by: int) -> Column:
-        old = count(state["counts"], c)
-        others = F.map_filter(state["counts"], lambda k, _: k != c)
-        return F.struct(
-            F.map_concat(others, F.create_map(c, old + by)).alias("counts"),
-            (state["sum"] - part(old) + part(old + by)).alias("sum"),
-            state["least"].alias("least"),
-        )
+    def changes(characters: Column) -> Column:
+        def change(c: Column, i: Column) -> Column:
+            inner = F.slice(characters, F.greatest(i - window + 1, F.lit(0)) + 1, F.least(i, F.lit(window - 1)))
+            more = lambda x: F.get(gain, F.least(i, F.lit(window - 1)) - F.size(F.array_remove(inner, x)))
+            return F.when(i >= window, more(c) - more(F.get(characters, i - window))).otherwise(more(c))
+
+        return F.transform(characters, change)
 
-    def step(state: Column, i: Column) -> Column:
-        added = change(state, F.substring(string, i, F.lit(1)), 1)
-        moved = F.when(i > window, change(added, F.substring(string, i - window, F.lit(1)), -1)).otherwise(added)
-        least = F.when(i >= window, F.least(moved["least"], moved["sum"])).otherwise(moved["least"])
-        return F.struct(moved["counts"].alias("counts"), moved["sum"].alias("sum"), least.alias("least"))
+    def step(state: Column, change: Column) -> Column:
+        now, seen = state["sum"] + change, state["seen"] + 1
+        return F.struct(seen.alias("seen"), now.alias("sum"), F.when(seen >= window, F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
 
-    places = F.sequence(F.lit(1), F.length(string))
-    return F.aggregate(places, none, step, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
+    none = F.struct(F.lit(0).alias("seen"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+    return F.transform(
+        F.array(F.split(string, "")),
+        lambda characters: F.aggregate(changes(characters), none, step, lambda state: math.log2(window) - state["least"] / window),
+    )[0]
 
 
 def random_looking(string: Column) -> Column:
@@ -160,10 +162,11 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     rest = lambda sum_: F.concat(sum_["text"], F.expr("text").substr(sum_["at"] + 1, F.length("text")))
     hidden = F.when(F.size("found") > 0, F.aggregate("found", none, hide, rest)).otherwise(F.col("text"))
-    out = scan(docs).withColumn("text", hidden)
+    row = scan(docs.select("text", F.struct("*").alias("row"))).withColumn("masked", hidden)
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("found") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(F.size("found") > 0, F.length("masked").cast("long")).otherwise(F.col("row")["n_chars"])
+    return row.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
