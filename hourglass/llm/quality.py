@@ -132,7 +132,7 @@ def style_rules() -> list[Rule]:
 def measure_rules(docs: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> list[Measured]:
     """The rules with their running time and share of rejections on a sample of rows, best worth first."""
     total = docs.count()
-    sample = docs.select("text").sample(fraction=min(1.0, rows / max(total, 1)), seed=7).coalesce(1).persist()
+    sample = docs.select("text").sample(fraction=min(1.0, rows / max(total, 1)), seed=7).repartition(1).persist()
     size = max(sample.count(), 1)
     found = []
     for rule in rules:
