@@ -89,10 +89,8 @@ def main(argv: list[str] | None = None) -> None:
         start = restart_speed_layer if args.restart else start_speed_layer
         _wait(spark, start(spark, _stream(spark, args), paths, bounded=args.bounded), args.bounded)
     elif args.job == "archive-ingest":
-        queries = ingest.start_archive_ingest(
-            _stream(spark, args), args.archive, args.offsets, args.checkpoints, bounded=args.bounded
-        )
-        _wait(spark, queries, args.bounded)
+        q = ingest.start_archive_ingest(_stream(spark, args), args.archive, args.offsets, args.checkpoints, bounded=args.bounded)
+        _wait(spark, [q], args.bounded)
     else:
         q = ingest.start_file_ingest(spark, args.landing, args.output, args.checkpoint, args.suffix, bounded=args.bounded)
         _wait(spark, [q], args.bounded)

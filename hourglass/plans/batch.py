@@ -19,7 +19,7 @@ from hourglass.operators.parse import parse_envelopes, parse_log_lines, quaranti
 from hourglass.schemas import KEY
 from hourglass.session import new_run_dir
 from hourglass.sources import tables
-from hourglass.sources.archive import compact_archive, repair_archive_products
+from hourglass.sources.archive import compact_archive, read_offsets_table, repair_archive_products
 from hourglass.sources.batch_view import write_batch_view
 from hourglass.sources.publish import DEFAULT_TOPIC, encode_messages, publish_messages
 from hourglass.sources.views import register_views, show_views
@@ -229,10 +229,8 @@ def not_yet_archived(
 
 
 def _serving_rows(spark: SparkSession, tables_dir: str, topic: str, offsets_path: str | None):
-    from hourglass.schemas import OFFSETS_SCHEMA
-
     archive = tables.archive(spark, tables_dir)
-    offsets = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path) if offsets_path else None
+    offsets = read_offsets_table(spark, offsets_path) if offsets_path else None
     speed = not_yet_archived(tables.envelopes(spark, tables_dir), archive, topic, offsets)
     return archive, speed
 

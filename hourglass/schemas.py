@@ -52,6 +52,8 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 ARCHIVE_PARTITION_COLUMNS = ("topic", "kafkaPartition", "timestamp_hour")
+# Top folder level of an archive that a stream writes: one segment per micro-batch.
+SEGMENT = "segment"
 
 # One line of an edge-host log file.
 LOG_LINE_SCHEMA = T.StructType(

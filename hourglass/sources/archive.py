@@ -1,27 +1,40 @@
-"""Writing and maintaining the activity archive: streaming append, compaction, product repair.
+"""Writing and maintaining the activity archive: streaming append, compaction, repairs, switching readers.
+
+The archive is Parquet partitioned by ``topic / kafkaPartition / timestamp_hour``.
+A streaming query writes each micro-batch into a segment of its own, one folder
+level above, so a retried batch replaces its own rows and no others.  The highest
+archived offsets are recorded after a segment is complete, never before.
 
-The archive is Parquet partitioned by ``topic / kafkaPartition /
-timestamp_hour``.  Streaming ingest appends through Spark's file sink, whose
-commit log (``_spark_metadata``) makes every micro-batch land exactly once.
 Compaction writes a new archive folder, and readers switch to it as a whole, so no
-reader ever sees old and new files together.  Product repair can also replace
-single folders of an archive that no stream writes to.
+reader ever sees old and new files together.  Repairs replace only the folders that
+hold rows to change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hourglass.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITION_COLUMNS
+from hourglass.functions.wire import strip_line_ending
+from hourglass.operators.offsets import archive_offsets
+from hourglass.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITION_COLUMNS, ARCHIVE_SCHEMA, OFFSETS_SCHEMA, SEGMENT
+from hourglass.sources.tables import read_archive
 
 
 # Rows per output file when rewriting the archive; a folder with more rows is
 # written as several files by several tasks.  Also caps any one file.
 TARGET_ROWS_PER_FILE = 4_000_000
-# Folder where the streaming file sink lists the files that belong to its output.
-SINK_LOG = "_spark_metadata"
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists on the cluster's storage."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _folder_clustered(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
@@ -39,9 +52,9 @@ def _folder_clustered(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
     parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
     parts = max(parallelism, -(-total // target_rows_per_file), 1)
-    folder = [F.col(c) for c in ARCHIVE_PARTITION_COLUMNS]
+    folder = [F.col(c) for c in (SEGMENT, *ARCHIVE_PARTITION_COLUMNS) if c in rows.columns]
     spread = F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS])
-    return rows.repartitionByRange(parts, *folder, spread).select(*ARCHIVE_COLUMNS)
+    return rows.repartitionByRange(parts, *folder, spread)
 
 
 def write_archive(
@@ -57,47 +70,79 @@ def write_archive(
     )
 
 
+def record_offsets(archived: DataFrame, offsets_path: str, query: str, batch_id: int) -> None:
+    """Record how far each log partition is archived, counting the rows of one more micro-batch.
+
+    Two small tables take turns, each with everything the query has archived so far, so
+    one of them is whole at any time.
+    """
+    spark = archived.sparkSession
+    slot = lambda n: f"{offsets_path}/query={query}/slot={n % 2}"
+    known = archive_offsets(archived)
+    if folder_exists(spark, slot(batch_id + 1)):
+        known = known.unionByName(spark.read.schema(OFFSETS_SCHEMA).parquet(slot(batch_id + 1)))
+    known.groupBy("topic", "kafkaPartition").agg(F.max("untilOffset").alias("untilOffset")).coalesce(1).write.mode("overwrite").parquet(slot(batch_id))
+
+
+def read_offsets_table(spark: SparkSession, path: str) -> DataFrame:
+    """The highest archived ``untilOffset`` per topic and partition, as recorded beside the archive."""
+    recorded = spark.read.schema(OFFSETS_SCHEMA).parquet(path)
+    return recorded.groupBy("topic", "kafkaPartition").agg(F.max("untilOffset").alias("untilOffset"))
+
+
+def segment_writer(
+    path: str, checkpoint: str, offsets_path: str | None = None, target_rows_per_file: int = TARGET_ROWS_PER_FILE
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that archives each micro-batch once, then records its offsets.
+
+    A segment is named after the query, whose id is kept in its checkpoint, and the
+    micro-batch.  The query can so continue an archive that another one began.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+        segment = f"{query}-{batch_id}"
+        part = F.floor(F.col("fromOffset") / target_rows_per_file)
+        (
+            batch.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS], part)
+            .withColumn(SEGMENT, F.lit(segment))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", target_rows_per_file)
+            .partitionBy(SEGMENT, *ARCHIVE_PARTITION_COLUMNS)
+            .parquet(path)
+        )
+        if offsets_path:
+            folder = f"{path}/{SEGMENT}={segment}"
+            empty = spark.createDataFrame([], ARCHIVE_SCHEMA)
+            record_offsets(read_archive(spark, folder) if folder_exists(spark, folder) else empty, offsets_path, query, batch_id)
+
+    return write
+
+
 def start_archive_sink(
     rows: DataFrame,
     path: str,
     checkpoint: str,
     trigger: dict,
-    query_name: str | None = None,
-    cluster_by_folder: bool = True,
+    offsets_path: str | None = None,
     target_rows_per_file: int = TARGET_ROWS_PER_FILE,
 ) -> StreamingQuery:
-    """Append a stream of archive rows to ``path``, exactly once per micro-batch.
+    """Append a stream of archive rows to ``path``, each micro-batch exactly once.
 
-    With ``cluster_by_folder`` each micro-batch is shuffled on the folder
-    columns, so it writes one file per folder from many parallel tasks however
-    its input was split.  A source that already reads each log partition in
-    its own task (Kafka) can skip that shuffle; the small files that then
-    accumulate are merged by :func:`compact_archive`.  A folder with more than
-    ``target_rows_per_file`` offsets in a micro-batch is written by several tasks.
-
-    Under a new checkpoint the sink would take its first micro-batches for ones
-    that the folder has already, and skip their rows, so that case is an error.
+    Rows are shuffled on the folder columns, so a micro-batch writes one file per folder
+    from many parallel tasks however its input was split.  A folder with more than
+    ``target_rows_per_file`` offsets in a micro-batch is written by several tasks.  The
+    small files that accumulate are merged by :func:`compact_archive`.
     """
-    from hourglass.streaming.common import stream_log_exists
-
-    spark = rows.sparkSession
-    if stream_log_exists(spark, f"{path}/{SINK_LOG}") and not stream_log_exists(spark, f"{checkpoint}/offsets"):
-        raise ValueError(f"{path} was written under another checkpoint than {checkpoint}: archive into a new folder")
-    out = rows.select(*ARCHIVE_COLUMNS)
-    if cluster_by_folder:
-        part = F.floor(F.col("fromOffset") / target_rows_per_file)
-        out = out.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS], part)
-    writer = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
-        .option("path", path)
+    return (
+        rows.select(*ARCHIVE_COLUMNS)
+        .writeStream.foreachBatch(segment_writer(path, checkpoint, offsets_path, target_rows_per_file))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
+        .start()
     )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
 
 
 def compact_archive(archive: DataFrame, target: str, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
@@ -116,8 +161,6 @@ def strip_product_line_ending(archive: DataFrame) -> DataFrame:
     Only that ending goes; other trailing white space, case and inner text
     stay, and every other column is unchanged.
     """
-    from hourglass.functions.wire import strip_line_ending
-
     return archive.withColumn("product", strip_line_ending(F.col("product"))).select(*ARCHIVE_COLUMNS)
 
 
@@ -130,46 +173,120 @@ def repair_archive_products(
     )
 
 
-def repair_products_in_place(spark, archive_path: str, staging: str) -> int:
-    """Replace only the archive folders holding a product with a line ending; return how many.
+def read_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The archive rows of one folder, with their segment if the folder has segments."""
+    segmented = SEGMENT in spark.read.parquet(path).columns
+    schema = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField(SEGMENT, T.StringType())]) if segmented else ARCHIVE_SCHEMA
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_folders(archive_path: str, affected: DataFrame, repaired: DataFrame, staging: str) -> int:
+    """Replace the ``affected`` folders of an archive by the ``repaired`` rows; return how many there are.
+
+    ``affected`` has one row per folder, and ``repaired`` all rows that these shall hold.
+    They are written to ``staging``, a new folder, before any file is replaced, so a failed
+    run can be repeated.  All other folders and files stay as they are.  A folder that
+    keeps no row gets an empty file.
+    """
+    spark = repaired.sparkSession
+    folder = affected.columns
+    affected.write.mode("errorifexists").parquet(f"{staging}/folders")
+    repaired.write.mode("errorifexists").parquet(f"{staging}/rows")
+    folders = spark.read.schema(affected.schema).parquet(f"{staging}/folders")
+    rows = spark.read.schema(repaired.schema).parquet(f"{staging}/rows")
+    (
+        _folder_clustered(rows, TARGET_ROWS_PER_FILE)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
+        .partitionBy(*folder)
+        .parquet(archive_path)
+    )
+    for emptied in folders.join(rows.select(*folder).distinct(), folder, "left_anti").toLocalIterator():
+        place = "/".join(f"{c}={emptied[c]}" for c in folder)
+        rows.drop(*folder).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{archive_path}/{place}")
+    return folders.count()
+
+
+def _folders(archive: DataFrame) -> list[str]:
+    return [c for c in (SEGMENT, *ARCHIVE_PARTITION_COLUMNS) if c in archive.columns]
+
+
+def repair_products_in_place(spark: SparkSession, archive_path: str, staging: str) -> int:
+    """Replace only the archive folders holding a product with a line ending; return how many."""
+    archive = read_segments(spark, archive_path)
+    folder = _folders(archive)
+    affected = archive.where(F.col("product").endswith("\n")).select(*folder).distinct()
+    repaired = archive.join(affected, folder, "left_semi").withColumn("product", strip_line_ending(F.col("product")))
+    return replace_folders(archive_path, affected, repaired, staging)
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` less the copies of positioned ones; of equal rows in several segments the first segment's stays.
+
+    Rows without ``fromOffset`` all stay, since equal ones may be distinct events.
+    """
+    positioned = rows.where(F.col("fromOffset").isNotNull())
+    rest = [c for c in rows.columns if c not in ARCHIVE_COLUMNS]
+    once = positioned.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), *(F.min(c).alias(c) for c in rest))
+    return once.select(*rows.columns).unionByName(rows.where(F.col("fromOffset").isNull()))
+
 
-    The affected folders' rows are repaired and written to ``staging`` first
-    (a new folder, which also cuts the read from the overwrite), then written
-    back over exactly those folders with dynamic partition overwrite.  Every
-    other folder and file of the archive is left as it is.
+def remove_copies_in_place(spark: SparkSession, archive_path: str, staging: str) -> int:
+    """Drop archived messages that were stored more than once; return how many folders were replaced.
 
-    An archive written by a stream is refused, since the sink's log would go on
-    listing the replaced files; repair it into a new folder with
-    :func:`repair_archive_products`.
+    Copies are equal in every column.  They are found by log position and a hash of the
+    other columns, so the search shuffles a few numbers a row, and only the folders that
+    hold copies are read in full.
     """
-    from hourglass.streaming.common import stream_log_exists
-
-    if stream_log_exists(spark, f"{archive_path}/{SINK_LOG}"):
-        raise ValueError(f"{archive_path} is written by a stream: repair it into a new folder")
-    from hourglass.functions.wire import strip_line_ending
-    from hourglass.sources.tables import read_archive
-
-    archive = read_archive(spark, archive_path)
-    folder = list(ARCHIVE_PARTITION_COLUMNS)
-    ending = F.col("product").endswith("\n")
-    affected = archive.where(ending).select(*folder).distinct()
-    repaired = archive.join(affected, folder, "left_semi").withColumn(
-        "product", strip_line_ending(F.col("product"))
+    archive = read_segments(spark, archive_path)
+    folder = _folders(archive)
+    place = ["topic", "kafkaPartition", "timestamp_hour", "fromOffset"]
+    narrow = archive.where(F.col("fromOffset").isNotNull()).select(
+        *place, F.xxhash64(*[c for c in ARCHIVE_COLUMNS if c not in place]).alias("_rest"), *(c for c in folder if c not in place)
     )
-    repaired.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(staging)
-    fixed = spark.read.schema(archive.schema).parquet(staging)
-    count = fixed.select(*folder).distinct().count()
-    if count:
-        (
-            _folder_clustered(fixed, TARGET_ROWS_PER_FILE)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
-            .partitionBy(*ARCHIVE_PARTITION_COLUMNS)
-            .parquet(archive_path)
-        )
-    return count
+    extra = [F.collect_set(c).alias(c) for c in folder if c not in place]
+    copied = narrow.groupBy(*place, "_rest").agg(F.count(F.lit(1)).alias("_copies"), *extra).where(F.col("_copies") > 1)
+    if extra:
+        copied = copied.withColumn(SEGMENT, F.explode(SEGMENT))
+    affected = copied.select(*folder).distinct()
+    return replace_folders(archive_path, affected, without_copies(archive.join(affected, folder, "left_semi")), staging)
+
+
+def rows_digest(rows: DataFrame) -> tuple:
+    """Number of rows and two order-free checksums; equal for equal multisets of archive rows."""
+    each = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ARCHIVE_COLUMNS])
+    halves = each.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(each, 32)
+    return tuple(rows.agg(F.count(F.lit(1)), *(F.sum(half.cast("decimal(20,0)")) for half in halves)).first())
+
+
+def create_archive_table(spark: SparkSession, table: str, path: str) -> None:
+    """Name the archive folder ``path`` in the catalog, for readers that go by name."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ARCHIVE_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def switch_archive_table(spark: SparkSession, table: str, target: str) -> None:
+    """Compact the archive behind ``table`` into the new folder ``target`` and point the table there.
+
+    Readers by name get the old folder until the table's location changes, which is one
+    step, and the new one after it.  The copy is compared with the old rows first, and the
+    old folder stays for readers under way.
+    """
+    old = spark.table(table)
+    compact_archive(old, target)
+    if rows_digest(read_archive(spark, target)) != rows_digest(old):
+        raise RuntimeError(f"{target} does not hold the rows of {table}; the table is left as it was")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
 
 
 # Expected-result SQL (DuckDB): compaction keeps exactly the rows of the archive.
 COMPACT_ARCHIVE_SQL = "SELECT * FROM activity_archive"
+
+# Expected-result SQL: positioned rows once each, older rows as they are.
+ARCHIVE_WITHOUT_COPIES_SQL = """
+SELECT DISTINCT * FROM activity_archive WHERE "fromOffset" IS NOT NULL
+UNION ALL
+SELECT * FROM activity_archive WHERE "fromOffset" IS NULL
+"""

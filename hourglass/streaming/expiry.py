@@ -1,10 +1,10 @@
-"""Idle expiry: running state that forgets a key after 120 minutes without input.
+"""Idle expiry over a replayed log: running state that forgets a key after 120 minutes without input.
 
 A key (product, hour) restarts from zero when a message arrives more than
-``gap`` after the key's previous message.  *Arrival* is a column of the
-stream: the log's append time (``log_ts``) when replaying a log, or the
-micro-batch's processing time in a live speed layer; the two agree to within
-one batch interval on live data.
+``gap`` after the key's previous message.  *Arrival* is the log's append time
+(``log_ts``).  Files of a log may be replayed in any order, so sessions are merged
+exactly instead of being closed by a watermark.  The running speed layer, whose clock
+only moves forward, keeps its state in :mod:`hourglass.streaming.live`.
 
 Counters use ``applyInPandasWithState``.  Python calls cost milliseconds
 each, so keys are grouped into hash buckets and the state function handles a
@@ -12,9 +12,6 @@ whole bucket at once, vectorized: it sees only the bucket's rows of the
 current micro-batch (bounded by the trigger's batch size).  Per key it keeps
 its sessions as intervals with counts; each message is merged in as a
 one-point interval, so the sessions come out the same in any batch order.
-Keys idle for ``gap`` of processing time are removed from the bucket's state
-(live, that is one session per key), and a processing-time timeout removes
-the state of a bucket whose keys have all gone idle.
 
 Sketches cannot be opened in Python, so visitor expiry keeps no streaming
 state: each micro-batch stores per-key *fragments* -- a visitor sketch with
@@ -29,7 +26,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -59,7 +55,7 @@ STATE_BUCKETS = 512
 # (columns below), one row per session interval.
 SESSION_STATE = T.StructType([T.StructField("sessions", T.BinaryType())])
 _STATE_COLUMNS = ("product", "timestamp_hour", "start_us", "end_us",
-                  "purchase_count", "add_to_cart_count", "page_view_count", "seen_ms")
+                  "purchase_count", "add_to_cart_count", "page_view_count")
 
 SESSION_OUTPUT = T.StructType(
     [
@@ -114,30 +110,22 @@ def merge_sessions(intervals: pd.DataFrame, gap_us: int) -> pd.DataFrame:
             purchase_count=("purchase_count", "sum"),
             add_to_cart_count=("add_to_cart_count", "sum"),
             page_view_count=("page_view_count", "sum"),
-            seen_ms=("seen_ms", "max"),
         )
         .reset_index(drop=True)
     )
 
 
-def session_counter(gap_ms: int = IDLE_TIMEOUT_MS, live: bool = True):
+def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
     """The state function of idle-expiring counters, called once per key bucket and micro-batch.
 
     Each new message is a one-point session interval; it is merged with the
-    stored sessions of its key, and the key's last session is emitted.  When
-    arrival is processing time (``live``), keys idle for ``gap_ms`` are dropped
-    from the bucket's state, and a bucket whose keys are all idle times out.  A
-    replay has a clock of its own, which says nothing about how long the run
-    pauses, so it keeps its sessions until it ends.
+    stored sessions of its key, and the key's last session is emitted.  The log's
+    clock says nothing about how long a run pauses, so sessions stay until it ends.
     """
     gap_us = gap_ms * 1000
     key = ["product", "timestamp_hour"]
 
     def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        now_ms = state.getCurrentProcessingTimeMs()
         rows = pd.concat(list(batches), ignore_index=True)
         points = pd.DataFrame(
             {
@@ -148,23 +136,16 @@ def session_counter(gap_ms: int = IDLE_TIMEOUT_MS, live: bool = True):
                 "purchase_count": (rows["action"] == "purchase").astype("int64"),
                 "add_to_cart_count": (rows["action"] == "add_to_cart").astype("int64"),
                 "page_view_count": (rows["action"] == "page_view").astype("int64"),
-                "seen_ms": np.int64(now_ms),
             }
         )
         stored = _load(state.get[0]) if state.exists else points.iloc[0:0]
-        if live and len(stored):
-            last_seen = stored.groupby(key)["seen_ms"].transform("max")
-            stored = stored[last_seen >= now_ms - gap_ms]
         touched = points[key].drop_duplicates()
         mine = stored.merge(touched, on=key, how="left", indicator=True)
         others = mine[mine["_merge"] == "left_only"].drop(columns="_merge")
         mine = mine[mine["_merge"] == "both"].drop(columns="_merge")
         merged = merge_sessions(pd.concat([mine, points], ignore_index=True), gap_us)
-        merged["seen_ms"] = np.int64(now_ms)
         held = pd.concat([others, merged], ignore_index=True) if len(others) else merged
         state.update((_dump(held),))
-        if live:
-            state.setTimeoutDuration(gap_ms)
         last = merged.sort_values("start_us", kind="stable").groupby(key, sort=False).tail(1)
         yield last.rename(columns={"start_us": "session_start_us"})[[f.name for f in SESSION_OUTPUT.fields]]
 
@@ -176,12 +157,9 @@ def expiring_activity(
     arrival: str = "log_ts",
     gap_ms: int = IDLE_TIMEOUT_MS,
     buckets: int = STATE_BUCKETS,
-    live: bool = False,
 ) -> DataFrame:
     """Running counts per key over its current session only, as an update stream.
 
-    ``live`` says that ``arrival`` is processing time, so that idle keys can go.
-
     ``parsed`` needs the key, ``action`` and the timestamp column ``arrival``.
     Only those columns are sent to Python, grouped by a hash bucket of the key.
     """
@@ -192,11 +170,11 @@ def expiring_activity(
         F.unix_micros(F.col(arrival)).alias("arrival_us"),
     )
     return slim.groupBy("_bucket").applyInPandasWithState(
-        session_counter(gap_ms, live),
+        session_counter(gap_ms),
         SESSION_OUTPUT,
         SESSION_STATE,
         "update",
-        GroupStateTimeout.ProcessingTimeTimeout if live else GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 
