@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hourglass.operators.parse import parse_envelopes
 from hourglass.schemas import MS_PER_HOUR
-from hourglass.session import checkpoint_root
+from hourglass.session import checkpoint_root, held
 
 OFFSET_BLOCK = 1 << 20
+WATERMARK_DELAY_MS = 120 * 60 * 1000
 
 
 def archive_duplicate_batches(archive: DataFrame) -> DataFrame:
@@ -153,6 +154,39 @@ def late_event_report(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def watermark_drops(envelopes: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch_s: int = 4, block: int = 10_000) -> DataFrame:
+    """Parsed messages per topic and event hour that a watermark keeps and drops.
+
+    Every topic is a stream of its own with a micro-batch each ``batch_s`` seconds of
+    append time.  Its watermark trails the latest event of earlier micro-batches by
+    ``delay_ms``; an event counts as no later than its append time, so fast clocks do not
+    move it.  An hour that ended at or before the watermark is dropped.
+
+    The running maximum is taken inside blocks of micro-batches, and over the blocks'
+    own maxima, so no task handles all micro-batches of a topic.
+    """
+    known = F.least(F.col("timestamp_ms"), F.unix_millis("log_ts"))
+    counts = held(
+        parse_envelopes(envelopes, keep=("log_ts",))
+        .groupBy("topic", F.expr(f"unix_seconds(log_ts) div {batch_s}").alias("batch"), "timestamp_hour")
+        .agg(F.count(F.lit(1)).alias("messages"), F.max(known).alias("latest"))
+    )
+    earlier = lambda *keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    batches = counts.groupBy("topic", "batch", F.expr(f"batch div {block}").alias("block")).agg(F.max("latest").alias("latest"))
+    blocks = batches.groupBy("topic", "block").agg(F.max("latest").alias("latest")).select(
+        "topic", "block", F.max("latest").over(earlier("topic", by="block")).alias("_before")
+    )
+    inside = F.max("latest").over(earlier("topic", "block", by="batch"))
+    marks = batches.withColumn("_inside", inside).join(blocks, ["topic", "block"]).select(
+        "topic", "batch", F.try_subtract(F.greatest("_inside", "_before"), F.lit(delay_ms + MS_PER_HOUR)).alias("mark")
+    )
+    dropped = F.coalesce(F.col("timestamp_hour") <= F.col("mark"), F.lit(False))
+    return counts.join(marks, ["topic", "batch"]).groupBy("topic", "timestamp_hour").agg(
+        F.sum(F.when(dropped, 0).otherwise(F.col("messages"))).alias("kept_messages"),
+        F.sum(F.when(dropped, F.col("messages")).otherwise(0)).alias("dropped_messages"),
+    )
+
+
 # Expected-result SQL (DuckDB): archived messages stored more than once.
 ARCHIVE_DUPLICATE_BATCHES_SQL = """
 SELECT topic, "kafkaPartition", "fromOffset", count(*) AS copies
@@ -185,3 +219,16 @@ SELECT topic,
        count(*) AS messages
 FROM ({parsed_envelopes_sql}) GROUP BY ALL
 """
+
+
+def watermark_drops_sql(parsed_envelopes_sql: str) -> str:
+    """Expected-result SQL: kept and dropped messages under a 120-minute watermark, in 4-second micro-batches."""
+    return f"""
+WITH p AS (SELECT *, epoch_us(log_ts) // 4000000 AS batch FROM ({parsed_envelopes_sql})),
+b AS (SELECT topic, batch, max(least(timestamp_ms, epoch_us(log_ts) // 1000)) AS latest FROM p GROUP BY ALL),
+w AS (SELECT topic, batch, max(latest) OVER (PARTITION BY topic ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM b)
+SELECT topic, timestamp_hour,
+       count(*) FILTER (WHERE mark IS NULL OR timestamp_hour > mark - 10800000) AS kept_messages,
+       count(*) FILTER (WHERE timestamp_hour <= mark - 10800000) AS dropped_messages
+FROM p JOIN w USING (topic, batch) GROUP BY ALL
+"""

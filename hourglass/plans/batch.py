@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import activity as act
 from hourglass.operators import offsets as off
-from hourglass.operators import quality, sketches
+from hourglass.operators import quality, sketches, visitors
 from hourglass.operators.parse import parse_envelopes, parse_log_lines, quarantine_envelopes
 from hourglass.schemas import KEY
 from hourglass.session import new_run_dir
@@ -65,6 +65,37 @@ def batch_under_exposed(spark: SparkSession, tables_dir: str, as_of_s: int = BAT
     return act.with_under_exposed(act.activity_by_product(recent))
 
 
+def watermarked_activity_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that a 120-minute watermark keeps and drops, per topic and event hour."""
+    return quality.watermark_drops(tables.envelopes(spark, tables_dir))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = visitors.VISIT_GAP_MS) -> DataFrame:
+    """Visits of all topics' visitors, with the referrer that began each."""
+    return visitors.visitor_sessions(parse_envelopes(tables.envelopes(spark, tables_dir)), gap_ms)
+
+
+def referrer_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per day, credited to the referrer that last brought the visitor to the shop."""
+    return visitors.referrer_attribution(parse_envelopes(tables.envelopes(spark, tables_dir)))
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, carts and buyers per product of the archive."""
+    return visitors.product_funnel(tables.archive(spark, tables_dir))
+
+
+def register_activity(spark: SparkSession, tables_dir: str) -> None:
+    """Offer the whole archive to SQL as the view ``activity``."""
+    register_views(activity=tables.archive(spark, tables_dir))
+
+
+def referrer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic, visitors and buyers per day and referrer, asked in SQL of the view ``activity``."""
+    register_activity(spark, tables_dir)
+    return spark.sql(visitors.REFERRER_PERFORMANCE_QUERY)
+
+
 def hourly_action_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.hourly_action_totals(tables.archive(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings hourglass jobs are written for.  AQE coalesces small shuffle
 # partitions, splits skewed ones and turns joins into broadcasts only after
@@ -53,3 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def held(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, for several uses, in the shared checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

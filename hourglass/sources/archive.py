@@ -13,7 +13,8 @@ hold rows to change.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,6 +254,21 @@ def remove_copies_in_place(spark: SparkSession, archive_path: str, staging: str)
     return replace_folders(archive_path, affected, without_copies(archive.join(affected, folder, "left_semi")), staging)
 
 
+def erase_visitors(spark: SparkSession, archive_path: str, visitors: Sequence[str], staging: str, offsets_path: str) -> int:
+    """Remove every row of the named visitors from an archive; return how many folders were replaced.
+
+    How far each log partition is archived is recorded first, so that ingestion does not
+    read the erased messages again even where they were a partition's last.  ``staging``
+    never holds erased rows.
+    """
+    archive = read_segments(spark, archive_path)
+    folder = _folders(archive)
+    record_offsets(archive, offsets_path, f"erasure-{uuid.uuid4().hex}", 0)
+    named = F.coalesce(F.col("visitor").isin(*visitors), F.lit(False)) if visitors else F.lit(False)
+    affected = archive.where(named).select(*folder).distinct()
+    return replace_folders(archive_path, affected, archive.join(affected, folder, "left_semi").where(~named), staging)
+
+
 def rows_digest(rows: DataFrame) -> tuple:
     """Number of rows and two order-free checksums; equal for equal multisets of archive rows."""
     each = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ARCHIVE_COLUMNS])
@@ -290,3 +306,9 @@ SELECT DISTINCT * FROM activity_archive WHERE "fromOffset" IS NOT NULL
 UNION ALL
 SELECT * FROM activity_archive WHERE "fromOffset" IS NULL
 """
+
+
+def erased_archive_sql(visitors: Sequence[str]) -> str:
+    """Expected-result SQL: the archive without the named visitors."""
+    names = ", ".join("'" + v.replace("'", "''") + "'" for v in visitors)
+    return f"SELECT * FROM activity_archive WHERE visitor NOT IN ({names})"

@@ -117,3 +117,20 @@ def test_readers_by_name_switch_as_a_whole(spark, scratch, monkeypatch):
     assert rows(spark.table(table)) == rows(source) == rows(under_way)
     assert all("/new/" in f for f in spark.table(table).inputFiles())
     assert len(files(f"{scratch}/new")) < len(files(f"{scratch}/old"))
+
+
+def test_erased_visitors_do_not_come_back(spark, scratch):
+    """Folders may lose all rows, and each partition still resumes after its last archived message."""
+    names, path = ("gone", "nobody's"), f"{scratch}/archive"
+    log = [(0, 0, line(10 * HOUR, "page_view", "stays"), 0), (0, 1, line(10 * HOUR, "purchase", "gone"), 0), (0, 2, line(99 * HOUR, "purchase", "gone"), 0),
+           (0, 3, line(12 * HOUR, "page_view", "gone2"), 0), (1, 4, line(10 * HOUR, "purchase", "gone"), 0)]
+    write_log(spark, f"{scratch}/log", log)
+    stream_archive(spark, f"{scratch}/log", scratch)
+    before = rows(read_archive(spark, path))
+    assert arc.erase_visitors(spark, path, names, f"{scratch}/staging1", f"{scratch}/offsets") == 3
+    kept = [r for r in before if r[5] != "gone"]
+    assert rows(read_archive(spark, path)) == kept and len(kept) == 2
+    assert offsets(spark, scratch) == {(0, 4), (1, 5)}
+    unchanged = files(path)
+    assert arc.erase_visitors(spark, path, names, f"{scratch}/staging2", f"{scratch}/offsets") == 0
+    assert files(path) == unchanged and offsets(spark, scratch) == {(0, 4), (1, 5)}

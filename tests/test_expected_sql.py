@@ -9,8 +9,10 @@ from hourglass.operators import activity as act
 from hourglass.operators import offsets as off
 from hourglass.operators import parse as prs
 from hourglass.operators import quality as qual
+from hourglass.operators import visitors as vis
 from hourglass.plans import batch
 from hourglass.sources import archive as arc
+from hourglass.streaming import carts
 
 CASES = {
     "parse_activity": (batch.parse_activity, prs.PARSE_ACTIVITY_SQL),
@@ -45,6 +47,12 @@ CASES = {
     "archive_product_cleanup": (batch.archive_product_cleanup, prs.ARCHIVE_PRODUCT_CLEANUP_SQL),
     "repeated_message_report": (batch.repeated_message_report, qual.REPEATED_MESSAGE_REPORT_SQL),
     "late_event_report": (batch.late_event_report, qual.late_event_report_sql(prs.PARSED_ENVELOPES_SQL)),
+    "watermarked_activity_drops": (batch.watermarked_activity_drops, qual.watermark_drops_sql(prs.PARSED_ENVELOPES_SQL)),
+    "visitor_sessions": (batch.visitor_sessions, vis.visitor_sessions_sql(prs.PARSED_ENVELOPES_SQL)),
+    "referrer_attribution": (batch.referrer_attribution, vis.referrer_attribution_sql(prs.PARSED_ENVELOPES_SQL)),
+    "abandoned_carts": (carts.abandoned_carts_job, carts.abandoned_carts_sql(prs.PARSED_ENVELOPES_SQL)),
+    "product_funnel": (batch.product_funnel, vis.PRODUCT_FUNNEL_SQL),
+    "referrer_performance": (batch.referrer_performance, vis.REFERRER_PERFORMANCE_SQL),
 }
 
 
