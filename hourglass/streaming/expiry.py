@@ -1,230 +1,95 @@
-"""Idle expiry over a replayed log: running state that forgets a key after 120 minutes without input.
-
-A key (product, hour) restarts from zero when a message arrives more than
-``gap`` after the key's previous message.  *Arrival* is the log's append time
-(``log_ts``).  Files of a log may be replayed in any order, so sessions are merged
-exactly instead of being closed by a watermark.  The running speed layer, whose clock
-only moves forward, keeps its state in :mod:`hourglass.streaming.live`.
-
-Counters use ``applyInPandasWithState``.  Python calls cost milliseconds
-each, so keys are grouped into hash buckets and the state function handles a
-whole bucket at once, vectorized: it sees only the bucket's rows of the
-current micro-batch (bounded by the trigger's batch size).  Per key it keeps
-its sessions as intervals with counts; each message is merged in as a
-one-point interval, so the sessions come out the same in any batch order.
-
-Sketches cannot be opened in Python, so visitor expiry keeps no streaming
-state: each micro-batch stores per-key *fragments* -- a visitor sketch with
-the first and last arrival of one short arrival bucket -- and the view merges
-fragments into sessions by their gaps.  Buckets are shorter than ``gap``, so
-no session boundary falls inside one, and interval merging is exact in any
+"""Idle expiry over a replayed log: per key, what happened since its last pause of over 120 minutes.
+
+A key (product, hour) restarts from zero when a message arrives more than ``gap`` after
+the key's previous one, by the log's append time (``log_ts``).  Files of a log may be
+replayed in any order, so no watermark can close a session early.  Instead each micro-batch
+stores *fragments*: per key and minute of arrival, the first and last arrival, the counts
+and a visitor sketch.  Rows are combined before the shuffle, so a hot product sends one
+row a minute and task.  Reading merges fragments into sessions by their gaps.  A minute is
+shorter than ``gap``, so no session begins inside a fragment, and the result is exact in any
 batch order.
+
+The running speed layer, whose clock only moves forward, keeps its state in
+:mod:`hourglass.streaming.live`.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hourglass.functions.wire import under_exposed
+from hourglass.operators.activity import action_counts
 from hourglass.operators.sketches import visitor_sketch
 from hourglass.schemas import KEY
-from hourglass.streaming.common import IDLE_TIMEOUT_MS, write_batch_partition
-
-# The state function and its helpers travel to the Python workers by value,
-# so executors need numpy, pandas and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hourglass.streaming.common import IDLE_TIMEOUT_MS, read_change_table, write_batch_partition
 
 ARRIVAL_BUCKET_US = 60 * 1_000_000
+COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
 
-# Keys are grouped into this many hash buckets for the state function: one
-# Python call per bucket and micro-batch instead of one per key.  A query keeps
-# the count it started with (see ``pinned_setting``); a larger cluster starts
-# with more, at least a few per stateful partition.
-STATE_BUCKETS = 512
-
-# State of one bucket: the sessions of its live keys as an Arrow IPC stream
-# (columns below), one row per session interval.
-SESSION_STATE = T.StructType([T.StructField("sessions", T.BinaryType())])
-_STATE_COLUMNS = ("product", "timestamp_hour", "start_us", "end_us",
-                  "purchase_count", "add_to_cart_count", "page_view_count")
-
-SESSION_OUTPUT = T.StructType(
-    [
-        T.StructField("product", T.StringType()),
-        T.StructField("timestamp_hour", T.LongType()),
-        T.StructField("purchase_count", T.LongType()),
-        T.StructField("add_to_cart_count", T.LongType()),
-        T.StructField("page_view_count", T.LongType()),
-        T.StructField("session_start_us", T.LongType()),
-    ]
-)
 FRAGMENT_SCHEMA = T.StructType(
     [
         T.StructField("product", T.StringType()),
         T.StructField("timestamp_hour", T.LongType()),
         T.StructField("first_us", T.LongType()),
         T.StructField("last_us", T.LongType()),
+        *(T.StructField(c, T.LongType()) for c in COUNTS),
         T.StructField("sketch", T.BinaryType()),
     ]
 )
 
-def _dump(keys: pd.DataFrame) -> bytes:
-    sink = pa.BufferOutputStream()
-    table = pa.Table.from_pandas(keys[list(_STATE_COLUMNS)], preserve_index=False)
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _load(blob: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(pa.py_buffer(blob)).read_all().to_pandas()
-
-
-def merge_sessions(intervals: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    """Merge session intervals per key: one starts a new session when it begins more
-    than ``gap_us`` after the latest end before it.  Counts add up; the result
-    does not depend on the order the intervals came in.
-    """
-    key = ["product", "timestamp_hour"]
-    iv = intervals.sort_values([*key, "start_us", "end_us"], kind="stable").reset_index(drop=True)
-    same_key = iv["product"].eq(iv["product"].shift()) & iv["timestamp_hour"].eq(iv["timestamp_hour"].shift())
-    reach = iv.groupby(key, sort=False)["end_us"].cummax().shift()
-    opens = ~same_key | (iv["start_us"] - reach > gap_us)
-    iv["_session"] = opens.cumsum()
-    return (
-        iv.groupby("_session", sort=False)
-        .agg(
-            product=("product", "first"),
-            timestamp_hour=("timestamp_hour", "first"),
-            start_us=("start_us", "min"),
-            end_us=("end_us", "max"),
-            purchase_count=("purchase_count", "sum"),
-            add_to_cart_count=("add_to_cart_count", "sum"),
-            page_view_count=("page_view_count", "sum"),
-        )
-        .reset_index(drop=True)
-    )
-
-
-def session_counter(gap_ms: int = IDLE_TIMEOUT_MS):
-    """The state function of idle-expiring counters, called once per key bucket and micro-batch.
 
-    Each new message is a one-point session interval; it is merged with the
-    stored sessions of its key, and the key's last session is emitted.  The log's
-    clock says nothing about how long a run pauses, so sessions stay until it ends.
-    """
-    gap_us = gap_ms * 1000
-    key = ["product", "timestamp_hour"]
-
-    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        points = pd.DataFrame(
-            {
-                "product": rows["product"],
-                "timestamp_hour": rows["timestamp_hour"],
-                "start_us": rows["arrival_us"],
-                "end_us": rows["arrival_us"],
-                "purchase_count": (rows["action"] == "purchase").astype("int64"),
-                "add_to_cart_count": (rows["action"] == "add_to_cart").astype("int64"),
-                "page_view_count": (rows["action"] == "page_view").astype("int64"),
-            }
-        )
-        stored = _load(state.get[0]) if state.exists else points.iloc[0:0]
-        touched = points[key].drop_duplicates()
-        mine = stored.merge(touched, on=key, how="left", indicator=True)
-        others = mine[mine["_merge"] == "left_only"].drop(columns="_merge")
-        mine = mine[mine["_merge"] == "both"].drop(columns="_merge")
-        merged = merge_sessions(pd.concat([mine, points], ignore_index=True), gap_us)
-        held = pd.concat([others, merged], ignore_index=True) if len(others) else merged
-        state.update((_dump(held),))
-        last = merged.sort_values("start_us", kind="stable").groupby(key, sort=False).tail(1)
-        yield last.rename(columns={"start_us": "session_start_us"})[[f.name for f in SESSION_OUTPUT.fields]]
-
-    return step
-
-
-def expiring_activity(
-    parsed: DataFrame,
-    arrival: str = "log_ts",
-    gap_ms: int = IDLE_TIMEOUT_MS,
-    buckets: int = STATE_BUCKETS,
-) -> DataFrame:
-    """Running counts per key over its current session only, as an update stream.
-
-    ``parsed`` needs the key, ``action`` and the timestamp column ``arrival``.
-    Only those columns are sent to Python, grouped by a hash bucket of the key.
-    """
-    slim = parsed.select(
-        F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).alias("_bucket"),
-        *KEY,
-        "action",
-        F.unix_micros(F.col(arrival)).alias("arrival_us"),
-    )
-    return slim.groupBy("_bucket").applyInPandasWithState(
-        session_counter(gap_ms),
-        SESSION_OUTPUT,
-        SESSION_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def finish_sessions(latest: DataFrame) -> DataFrame:
-    """Final columns of expiring counters: views per purchase and a timestamp session start."""
-    return latest.select(
-        *KEY,
-        "purchase_count",
-        "add_to_cart_count",
-        "page_view_count",
-        under_exposed().alias("under_exposed"),
-        F.timestamp_micros(F.col("session_start_us")).alias("session_start"),
-    )
-
-
-def visitor_fragments(batch: DataFrame, arrival: str = "log_ts", bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
-    """Per key and arrival bucket of one micro-batch: first and last arrival and a visitor sketch."""
+def activity_fragments(batch: DataFrame, arrival: str = "log_ts", bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
+    """One micro-batch's messages as one row per key and arrival bucket."""
     us = F.unix_micros(F.col(arrival))
     return (
-        batch.select(*KEY, "visitor", us.alias("_us"))
+        batch.select(*KEY, "action", "visitor", us.alias("_us"))
         .withColumn("_bucket", F.col("_us") - F.pmod(F.col("_us"), F.lit(bucket_us)))
         .groupBy(*KEY, "_bucket")
-        .agg(F.min("_us").alias("first_us"), F.max("_us").alias("last_us"), visitor_sketch().alias("sketch"))
+        .agg(F.min("_us").alias("first_us"), F.max("_us").alias("last_us"), *action_counts(), visitor_sketch().alias("sketch"))
         .drop("_bucket")
     )
 
 
-def fragment_writer(path: str, arrival: str = "log_ts", bucket_us: int = ARRIVAL_BUCKET_US):
-    """``foreachBatch`` function storing each micro-batch's visitor fragments in ``path``."""
+def fragment_writer(path: str, arrival: str = "log_ts", bucket_us: int = ARRIVAL_BUCKET_US) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each micro-batch's fragments in ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(visitor_fragments(batch, arrival, bucket_us), batch_id, path)
+        write_batch_partition(activity_fragments(batch, arrival, bucket_us), batch_id, path)
 
     return write
 
 
-def last_session_visitors(fragments: DataFrame, gap_ms: int = IDLE_TIMEOUT_MS) -> DataFrame:
-    """Per key, merge the fragments of its last session and estimate its visitors.
+def _merged() -> list:
+    """Aggregates that merge fragments into one."""
+    return [
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        *(F.sum(c).alias(c) for c in COUNTS),
+        F.hll_union_agg("sketch").alias("sketch"),
+    ]
 
-    Fragments are ordered by first arrival; one starts a new session when it
-    begins more than ``gap`` after the latest arrival before it.
+
+def last_sessions(fragments: DataFrame, gap_ms: int = IDLE_TIMEOUT_MS) -> DataFrame:
+    """Per key, the counts, views per purchase, visitor estimate and start of its last session.
+
+    Fragments are ordered by first arrival; one starts a new session when it begins more
+    than ``gap`` after the latest arrival before it.
     """
-    sessions = _sessions(fragments, gap_ms)
-    last = sessions.withColumn("_last", F.max("_session").over(Window.partitionBy(*KEY)))
+    sessions = _sessions(fragments, gap_ms).withColumn("_last", F.max("_session").over(Window.partitionBy(*KEY)))
     return (
-        last.where(F.col("_session") == F.col("_last"))
+        sessions.where(F.col("_session") == F.col("_last"))
         .groupBy(*KEY)
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_visitors"),
-            F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        .agg(*_merged())
+        .select(
+            *KEY,
+            *COUNTS,
+            under_exposed().alias("under_exposed"),
+            F.hll_sketch_estimate("sketch").alias("unique_visitors"),
+            F.timestamp_micros("first_us").alias("session_start"),
         )
     )
 
@@ -240,44 +105,28 @@ def _sessions(fragments: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def read_fragments(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
-    """Stored visitor fragments, from a snapshot (if any) plus the batches written after it."""
-    from hourglass.streaming.common import read_change_table
-
+    """Stored fragments, from a snapshot (if any) plus the batches written after it."""
     fragments = read_change_table(spark, path, FRAGMENT_SCHEMA)
     if not snapshot:
         return fragments
     upto = int(snapshot.rstrip("/").rsplit("=", 1)[1])
-    full = T.StructType(list(FRAGMENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    full = T.StructType([*FRAGMENT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(snapshot).unionByName(fragments.where(F.col("batch_id") > upto))
 
 
-def snapshot_fragments(
-    spark: SparkSession, path: str, snapshots_root: str, gap_ms: int = IDLE_TIMEOUT_MS
-) -> str | None:
+def snapshot_fragments(spark: SparkSession, path: str, snapshots_root: str, gap_ms: int = IDLE_TIMEOUT_MS) -> str | None:
     """Fold every stored fragment into one fragment per key and session, as a new snapshot folder.
 
-    A folded fragment spans its session and holds the union of its sketches;
-    no gap inside it exceeds ``gap_ms``, so sessions merge exactly as before.
-    Returns ``<root>/upto=<batch>``, or None while nothing is stored.
+    A folded fragment spans its session; no gap inside it exceeds ``gap_ms``, so sessions
+    merge exactly as before.  Returns ``<root>/upto=<batch>``, or None while nothing is stored.
     """
     fragments = read_fragments(spark, path)
     upto = fragments.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     target = f"{snapshots_root}/upto={int(upto)}"
-    (
-        _sessions(fragments.where(F.col("batch_id") <= upto), gap_ms)
-        .groupBy(*KEY, "_session")
-        .agg(
-            F.min("first_us").alias("first_us"),
-            F.max("last_us").alias("last_us"),
-            F.hll_union_agg("sketch").alias("sketch"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        .drop("_session")
-        .write.mode("errorifexists")
-        .parquet(target)
-    )
+    folded = _sessions(fragments.where(F.col("batch_id") <= upto), gap_ms).groupBy(*KEY, "_session").agg(*_merged(), F.max("batch_id").alias("batch_id"))
+    folded.drop("_session").write.mode("errorifexists").parquet(target)
     return target
 
 

@@ -49,13 +49,14 @@ def test_batch_jobs_use_no_python(spark):
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
 
-def test_only_idle_expiry_calls_python(spark):
+def test_replayed_messages_are_combined_before_the_shuffle(spark):
+    """A hot product sends one row a minute and task."""
     from hourglass.operators.parse import parse_envelopes
-    from hourglass.sources.event_stream import read_event_stream
 
-    stream = read_event_stream(spark, "web-activity", f"{tables_dir('sf0.001')}/weblog_envelopes.parquet")
-    counts = expiry.expiring_activity(parse_envelopes(stream, keep=("log_ts",)))
-    assert "FlatMapGroupsInPandasWithState" in counts._jdf.queryExecution().logical().toString()
+    parsed = parse_envelopes(tables.envelopes(spark, tables_dir("sf0.001")), keep=("log_ts",))
+    plan = plan_text(expiry.activity_fragments(parsed))
+    assert "Python" not in plan
+    assert "ObjectHashAggregate" in plan[plan.rfind("Exchange hashpartitioning") :]
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark):
