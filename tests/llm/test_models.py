@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from hourglass.llm import html_text, language_model, mixing, neighbours
 from tests.llm.conftest import DOCUMENT, document, prose
@@ -134,3 +136,30 @@ def test_page_text(spark):
     rows = [(1, "u", page, 0), (2, "u", None, 0), (3, None, "", 0), (4, "u", "<article>é", 0), (4, "u", "<nav>x</nav>", 0)]
     found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in found] == [(1, want, len(want)), (2, "", 0), (3, "", 0), (4, "é", 1), (4, "", 0)]
+
+
+BODY = "".join(f"<p>{prose(i, 40)}</p>" for i in range(6))
+BODY_TEXT = "\n".join(prose(i, 40) for i in range(6))
+SIDE = f"<div class='sidebar widget'>{prose(50, 12)}</div><div class='post-comments'><p>{prose(51, 30)}</p></div><form>{prose(52, 4)}</form>"
+
+
+@pytest.mark.parametrize(
+    ("page", "want"),
+    {
+        "page-wide form": (f"<form id=all><nav>x</nav><article><h1>A</h1>{BODY}</article>{SIDE}</form>", f"A\n{BODY_TEXT}"),
+        "comments-open": (f"<article class='post comments-open'><h1>A</h1>{BODY}</article>{SIDE}", f"A\n{BODY_TEXT}"),
+        "page builder": (f"<div class='elementor-widget-container'><h1>A</h1>{BODY}</div>{SIDE}", f"A\n{BODY_TEXT}"),
+        "section name": (f"<article>{BODY}<section id='social-effects'><p>More.</p></section></article>{SIDE}", f"{BODY_TEXT}\nMore."),
+        "headline beside the body": (f"<div>Shop</div><div id=x><h1>A</h1><p>Lead.</p><div class=text>{BODY}</div></div>{SIDE}", f"A\nLead.\n{BODY_TEXT}"),
+        "more comments than text": (f"<div><h1>A</h1>{BODY}</div><div id=comments>{BODY * 3}<article class='comment-body'>{BODY}</article></div>", f"A\n{BODY_TEXT}"),
+    }.values(),
+)
+def test_whole_articles_stay(page, want):
+    # Made-up page layouts as content management systems write them.
+    assert html_text.main_text(f"<html><head><title>T</title></head><body class='has-sidebar'>{page}<footer>F</footer></body></html>") == want
+
+
+def test_unclosed_tags_end_soon():
+    began = time.monotonic()
+    assert html_text.main_text("<div><b>x" * 20_000 + "</i>" * 20_000).startswith("x")
+    assert time.monotonic() - began < 5
