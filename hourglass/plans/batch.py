@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import activity as act
 from hourglass.operators import offsets as off
-from hourglass.operators import quality, sketches, visitors
+from hourglass.operators import quality, related, sketches, visitors
 from hourglass.operators.parse import parse_envelopes, parse_log_lines, quarantine_envelopes
 from hourglass.schemas import KEY
 from hourglass.session import new_run_dir
@@ -85,6 +85,11 @@ def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.product_funnel(tables.archive(spark, tables_dir))
 
 
+def related_products(spark: SparkSession, tables_dir: str, most: int = related.RELATED) -> DataFrame:
+    """For every product of the archive, the others whose viewers overlap most with its own."""
+    return related.related_products(tables.archive(spark, tables_dir), most)
+
+
 def register_activity(spark: SparkSession, tables_dir: str) -> None:
     """Offer the whole archive to SQL as the view ``activity``."""
     register_views(activity=tables.archive(spark, tables_dir))

@@ -9,6 +9,7 @@ from hourglass.operators import activity as act
 from hourglass.operators import offsets as off
 from hourglass.operators import parse as prs
 from hourglass.operators import quality as qual
+from hourglass.operators import related as rel
 from hourglass.operators import visitors as vis
 from hourglass.plans import batch
 from hourglass.sources import archive as arc
@@ -51,6 +52,7 @@ CASES = {
     "visitor_sessions": (batch.visitor_sessions, vis.visitor_sessions_sql(prs.PARSED_ENVELOPES_SQL)),
     "referrer_attribution": (batch.referrer_attribution, vis.referrer_attribution_sql(prs.PARSED_ENVELOPES_SQL)),
     "abandoned_carts": (carts.abandoned_carts_job, carts.abandoned_carts_sql(prs.PARSED_ENVELOPES_SQL)),
+    "related_products": (batch.related_products, rel.RELATED_PRODUCTS_SQL),
     "product_funnel": (batch.product_funnel, vis.PRODUCT_FUNNEL_SQL),
     "referrer_performance": (batch.referrer_performance, vis.REFERRER_PERFORMANCE_SQL),
 }
@@ -71,3 +73,9 @@ def test_repeated_messages_spans_offset_blocks(spark, block):
     env = spark.read.parquet(f"{folder}/weblog_envelopes.parquet")
     small_blocks = qual.repeated_messages(env, block=block)
     assert_same_rows(small_blocks, duck_over(folder), qual.REPEATED_MESSAGE_REPORT_SQL)
+
+
+def test_related_products_over_many_buckets(spark):
+    folder = tables_dir("sf0.001")
+    found = rel.related_products(batch.tables.archive(spark, folder), bucket_views=50)
+    assert_same_rows(found, duck_over(folder), rel.RELATED_PRODUCTS_SQL)
