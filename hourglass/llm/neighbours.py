@@ -107,7 +107,8 @@ def nearest_in_block(nearest: int):
                 limit = np.partition(near, -k, axis=1)[:, -k] - 1e-9
                 a, b = np.nonzero((near >= limit[:, None]) & (near > -np.inf))
                 a += at
-                score = (q[a] * v[b]).sum(1) / (q_norm[a] * v_norm[b])
+                parts = [slice(k, k + BLOCK_ROWS) for k in range(0, len(a), BLOCK_ROWS)]
+                score = np.concatenate([np.zeros(0), *((q[a[p]] * v[b[p]]).sum(1) for p in parts)]) / (q_norm[a] * v_norm[b])
                 order = np.lexsort((v_id[b], -score, a))
                 a, b, score = a[order], b[order], score[order]
                 rank = np.arange(len(a)) - np.searchsorted(a, a)
