@@ -62,16 +62,12 @@ class DomainClassifier:
         return pair // len(self.features), pair % len(self.features), n_words
 
     def fit(self, features: np.ndarray, row: np.ndarray, column: np.ndarray, domains: np.ndarray, passes: int = 10, rate: float = 0.02, shrink: float = 1e-3) -> None:
-        """Fit to texts given as pairs of text and feature number, and each text's domain."""
+        """Fit to texts given as pairs of text and feature number, in the order of texts, and each text's domain."""
         if not len(domains):
             return
         self.features = features
         self.weights = np.zeros((len(features) + 1, len(DOMAINS)))
-        place = np.random.default_rng(0).permutation(len(domains))
-        row = place[row]
-        order = np.argsort(row, kind="stable")
-        row, column = row[order], column[order]
-        goal = np.eye(len(DOMAINS))[domains[np.argsort(place)]]
+        goal = np.eye(len(DOMAINS))[domains]
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
         size = -(-len(domains) // PARTS)
         starts = list(range(0, len(domains), size)) * passes
@@ -134,6 +130,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS
             yield pa.RecordBatch.from_arrays([batch.column("domain"), lists], names=["domain", "features"])
 
     table = marked.mapInArrow(numbered, "domain int, features array<int>").toArrow()
+    table = table.take(np.random.default_rng(0).permutation(len(table)))
     model = DomainClassifier()
     lengths = [pc.list_value_length(c).to_numpy(zero_copy_only=False) for c in table["features"].chunks]
     row = np.repeat(np.arange(len(table), dtype=np.int32), np.concatenate([np.zeros(0, dtype=np.int32), *lengths]))
