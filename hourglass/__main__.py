@@ -1,7 +1,8 @@
 """Command-line entry points for the long-running jobs.
 
     python -m hourglass batch-layer --tables DIR --view DIR [--as-of-s N]
-    python -m hourglass speed-layer --root DIR (--kafka SERVERS | --log DIR) [--topic T] [--bounded] [--restart]
+    python -m hourglass speed-layer --root DIR (--kafka SERVERS | --log DIR) [--topic T] [--bounded]
+                                    [--restart | --recover-from ARCHIVE]
     python -m hourglass archive-ingest --archive DIR --offsets DIR --checkpoints DIR (--kafka SERVERS | --log DIR)
     python -m hourglass file-ingest --landing DIR --output DIR --checkpoint DIR [--bounded]
 
@@ -22,9 +23,10 @@ from hourglass.plans import batch
 from hourglass.session import apply_recommended_conf
 from hourglass.sources.event_stream import read_event_stream
 from hourglass.sources.publish import DEFAULT_TOPIC
+from hourglass.sources.tables import read_archive
 from hourglass.streaming import ingest
 from hourglass.streaming.common import finish
-from hourglass.streaming.speed_layer import SpeedLayerPaths, restart_speed_layer, start_speed_layer
+from hourglass.streaming.speed_layer import SpeedLayerPaths, recover_speed_layer, restart_speed_layer, start_speed_layer
 
 
 def _stream(spark: SparkSession, args) -> object:
@@ -64,7 +66,9 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--bounded", action="store_true")
         if name == "speed-layer":
             s.add_argument("--root", required=True)
-            s.add_argument("--restart", action="store_true", help="resume from existing checkpoints")
+            begin = s.add_mutually_exclusive_group()
+            begin.add_argument("--restart", action="store_true", help="resume from existing checkpoints")
+            begin.add_argument("--recover-from", help="archive folder to continue after, when the checkpoints are lost")
         else:
             s.add_argument("--archive", required=True)
             s.add_argument("--offsets", required=True)
@@ -86,8 +90,14 @@ def main(argv: list[str] | None = None) -> None:
         batch.batch_layer(spark, args.tables, as_of_s=as_of, view_path=args.view)
     elif args.job == "speed-layer":
         paths = SpeedLayerPaths(args.root)
-        start = restart_speed_layer if args.restart else start_speed_layer
-        _wait(spark, start(spark, _stream(spark, args), paths, bounded=args.bounded), args.bounded)
+        if args.recover_from:
+            source, fmt = (args.kafka, "kafka") if args.kafka else (args.log, "files")
+            archive = read_archive(spark, args.recover_from)
+            queries = recover_speed_layer(spark, args.topic, source, archive, paths, fmt, args.max_per_trigger, args.bounded)
+        else:
+            start = restart_speed_layer if args.restart else start_speed_layer
+            queries = start(spark, _stream(spark, args), paths, bounded=args.bounded)
+        _wait(spark, queries, args.bounded)
     elif args.job == "archive-ingest":
         q = ingest.start_archive_ingest(_stream(spark, args), args.archive, args.offsets, args.checkpoints, bounded=args.bounded)
         _wait(spark, [q], args.bounded)
