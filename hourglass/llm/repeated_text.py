@@ -34,8 +34,8 @@ OPENING = 16
 HALF = (LENGTH - OPENING + 1) // 2
 #: Documents of a batch.
 BATCH_DOCUMENTS = 50_000_000
-#: Bytes of one text that are handled at once.
-PART = 8 << 20
+#: Text bytes that are handled at once; a longer text is handled in parts of this size.
+PART = 1 << 20
 
 _PLACE = np.uint64((1 << 24) - 1)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -103,7 +103,7 @@ def suffixes(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, body, offsets in chunks(batch.column("text")):
+            for first, body, offsets in chunks(batch.column("text"), PART):
                 row, start, size, core, content, again = runs(body, offsets)
                 columns = [ids[row + first], start, size.astype(np.int32), core, content, again]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "strings", "core", "content", "again"])
@@ -117,7 +117,7 @@ def string_hashes(docs: DataFrame) -> DataFrame:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, listed = batch.column("doc_id").to_numpy(), batch.column("runs")
-            for first, body, offsets in chunks(batch.column("text")):
+            for first, body, offsets in chunks(batch.column("text"), PART):
                 sums = prefix_sums(body)
                 row, begin = [], []
                 for k in range(len(offsets) - 1):
@@ -225,7 +225,7 @@ def without_repeats(docs: DataFrame, batch_documents: int = BATCH_DOCUMENTS) ->
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    spans = repeated_bytes(docs, batch_documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = written(repeated_bytes(docs, batch_documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").mapInArrow(remove, schema)
 
 
