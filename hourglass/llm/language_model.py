@@ -5,8 +5,8 @@ last word and no word.  Each has an arc for every word, or end of a text, that
 followed it in the training text, and a failure arc to the next shorter context,
 with as much weight as it has different followers.  The state without a word fails
 to the spelling states, with as much weight as there are different words.  The spelling
-states are the smoothed n-grams of the bytes of infrequent words: contexts of up
-to CONTEXT bytes that make up a large enough share of them.  Where a context never
+states are the smoothed n-grams of the bytes of words, each counted once a text: contexts
+of up to CONTEXT bytes that make up a large enough share of them.  Where a context never
 met the next byte, its own failure arc leads to the next shorter context.
 
 The log-probability of a word is that of the word alone, plus the failure weights of
@@ -14,6 +14,9 @@ its contexts, plus a gain for each context that the word is known to follow.  So
 text's score is a sum over its words, pairs and triples of words, and each of these
 can be looked up by itself.
 
+A text that the model has learned from is scored without its own share of the counts of
+its words, arcs and contexts, so that its score can be compared with those of other texts.
+
 At most FREQUENT words, pairs and triples and STATES contexts of a length can be large
 enough to be held in each task, whatever the corpus; the values of all others are joined.
 
@@ -27,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +42,7 @@ CONTEXT = 4
 STATES = 8192
 #: A word is frequent if it makes up 1 / FREQUENT of the training tokens.
 FREQUENT = 1 << 18
-#: A word that occurs less often than this may be as likely by its spelling, so both count.
+#: Words that occur less often than this are never worth holding in each task.
 LEAST_FREQUENT = 20
 #: Documents with this remainder of crc32(doc_id) by FOLDS are held out.
 FOLDS, HELD_OUT = 7, 2
@@ -90,13 +94,25 @@ def word_codes(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return word_hashes(body, starts, ends).view(np.int64)
 
 
-def spelling_codes(frequent: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    def codes(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        starts, ends, _ = word_spans(body, offsets)
-        rare = ~listed(word_hashes(body, starts, ends).view(np.int64), frequent)[1]
-        return grams(*spelled(body, starts[rare], ends[rare]))
+def counted(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, code and number of occurrences of each text's different codes, and where one of them stands."""
+    order = np.lexsort((code, text))
+    text, code = text[order], code[order]
+    new = np.ones(len(code), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (code[1:] != code[:-1])
+    at = np.flatnonzero(new)
+    return text[at], code[at], np.diff(np.append(at, len(code))), order[at]
+
+
+def text_words(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, code and number of occurrences of each text's different words, and start and end of one of them."""
+    starts, ends, at = word_spans(body, offsets)
+    text, word, times, one = counted(np.repeat(np.arange(len(at) - 1), np.diff(at)), word_hashes(body, starts, ends).view(np.int64))
+    return text, word, times, starts[one], ends[one]
+
 
-    return codes
+def spelling_codes(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return grams(*spelled(body, *text_words(body, offsets)[3:]))
 
 
 def corpus_counts(docs: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -189,55 +205,64 @@ def follower_counts(docs: DataFrame, words: int) -> DataFrame:
 
 
 def context_values(counts: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chances and gains of the known followers of each context, and the contexts' failure weights.
+    """The known followers of each context, with their chances, and the contexts themselves.
 
     `shorter` has the chance of each follower after the next shorter context.  The
-    smoothing is that of the spelling states (Witten and Bell).
+    smoothing is that of the spelling states (Witten and Bell).  `n` counts an arc or a
+    context.  `rest` is the weight against which an arc gains, or below zero the
+    weight that a context's failure arc has.
     """
     contexts = written(counts.groupBy("before").agg(F.sum("n").alias("total"), F.count("n").alias("kinds")))
     below = F.col("kinds") * F.col("shorter")
     known = counts.join(contexts, "before").join(shorter.select(F.col("code").alias("last"), F.col("chance").alias("shorter")), "last")
     return (
-        written(
-            known.select(
-                F.xxhash64("before", "last").alias("code"),
-                "n",
-                ((F.col("n") + below) / (F.col("total") + F.col("kinds"))).alias("chance"),
-                F.log10(1 + F.col("n") / below).alias("value"),
-            )
-        ),
-        contexts.select(F.col("before").alias("code"), F.col("total").alias("n"), F.log10(F.col("kinds") / (F.col("total") + F.col("kinds"))).alias("value")),
+        known.select(F.xxhash64("before", "last").alias("code"), "n", below.alias("rest"), ((F.col("n") + below) / (F.col("total") + F.col("kinds"))).alias("chance")),
+        contexts.select(F.col("before").alias("code"), F.col("total").alias("n"), (-F.col("kinds")).cast("double").alias("rest")),
     )
 
 
-def context_scores(docs: DataFrame, training: DataFrame, chances: DataFrame, limit: float) -> DataFrame:
+def context_scores(docs: DataFrame, chances: DataFrame, limit: float) -> DataFrame:
     """doc_id and what the words before each word add to the score of a text.
 
     `chances` has the chance of each word of the training text by itself.
     """
+    training = docs.where("not held_out")
     pairs, after_word = context_values(written(follower_counts(training, 1)), chances)
+    pairs = written(pairs)
     triples, after_pair = context_values(written(follower_counts(training, 2)), pairs)
-    values = after_word.unionAll(after_pair).unionAll(pairs.drop("chance")).unionAll(triples.drop("chance"))
-    table = values.where(F.col("n") >= limit).groupBy("code").agg(F.sum("value").alias("value")).orderBy("code").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((table["code"].to_numpy(), table["value"].to_numpy()))
+    values = after_word.unionAll(after_pair).unionAll(pairs.drop("chance")).unionAll(written(triples.drop("chance")))
+    # A pair is as frequent as an arc as it is as a context, so both of its rows are on the same side of the limit.
+    weight = lambda rest: F.coalesce(F.max(F.when(rest > 0, rest)), F.lit(float("inf")))
+    frequent = values.where(F.col("n") >= limit).groupBy("code").agg(F.max("n").alias("n"), weight(F.col("rest")).alias("below"), weight(-F.col("rest")).alias("kinds"))
+    table = frequent.orderBy("code").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("code", "n", "below", "kinds")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, value = shared.value
+        frequent, n, below, kinds = shared.value
         for batch in batches:
+            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
             for first, body, offsets in chunks(batch.column("text")):
                 size = len(offsets) - 1
                 text, before, _, pair_before, pair = word_pairs(body, offsets)
                 code = np.concatenate([np.repeat(_NO_WORDS, size), before, pair, linked(pair_before, pair)])
-                text = np.concatenate([np.arange(size), text, text, text])
+                text, code, times, _ = counted(np.concatenate([np.arange(size), text, text, text]), code)
                 place, common = listed(code, frequent)
-                sums = np.bincount(text[common], weights=value[place[common]], minlength=size).astype(float)
-                text, code = text[~common], code[~common]
-                left_at = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=size))])
-                lists = pa.ListArray.from_arrays(pa.array(left_at, type=pa.int32()), pa.array(code[np.argsort(text, kind="stable")]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, size), pa.array(sums), lists], names=["doc_id", "sum", "rare"])
-
-    found = written(docs.select("doc_id", "text").mapInArrow(look_up, "doc_id long, sum double, rare array<long>"))
-    seldom = found.select("doc_id", F.explode("rare").alias("code")).join(values.where(F.col("n") < limit), "code").select("doc_id", "value")
+                at = place[common]
+                others = n[at] - np.where(held_out[first + text[common]], 0, times[common])
+                gains = times[common] * (np.log10(1 + others / below[at]) - np.log10(1 + others / kinds[at]))
+                sums = np.bincount(text[common], weights=gains, minlength=size).astype(float)
+                rare = pa.StructArray.from_arrays([pa.array(code[~common]), pa.array(times[~common].astype(np.int32))], names=["code", "times"])
+                left_at = np.concatenate([[0], np.cumsum(np.bincount(text[~common], minlength=size))])
+                ids = batch.slice(first, size)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.column("doc_id"), ids.column("held_out"), pa.array(sums), pa.ListArray.from_arrays(pa.array(left_at, type=pa.int32()), rare)],
+                    names=["doc_id", "held_out", "sum", "rare"],
+                )
+
+    found = written(docs.select("doc_id", "held_out", "text").mapInArrow(look_up, "doc_id long, held_out boolean, sum double, rare array<struct<code:long,times:int>>"))
+    others = F.col("n") - F.when(F.col("held_out"), 0).otherwise(F.col("times"))
+    gain = F.signum("rest") * F.col("times") * F.log10(1 + others / F.abs("rest"))
+    seldom = found.select("doc_id", "held_out", F.inline("rare")).join(values.where(F.col("n") < limit), "code").select("doc_id", gain.alias("value"))
     return seldom.unionAll(found.select("doc_id", "sum")).groupBy("doc_id").agg(F.sum("value").alias("context"))
 
 
@@ -323,6 +348,20 @@ def learn_automaton(full: DataFrame) -> Automaton:
     return build_automaton([(code[k == j], n[k == j]) for j in range(CONTEXT + 1)])
 
 
+def word_spellings(docs: DataFrame, spelling: Broadcast) -> DataFrame:
+    """code and spelling: the log10 probability of each different word by its spelling."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, body, offsets in chunks(batch.column("text")):
+                starts, ends, _ = word_spans(body, offsets)
+                word, one = np.unique(word_hashes(body, starts, ends).view(np.int64), return_index=True)
+                scores = spelling.value.score(*spelled(body, starts[one], ends[one]))
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(scores.astype(np.float32))], names=["code", "spelling"])
+
+    return docs.select("text").mapInArrow(score, "code long, spelling float").groupBy("code").agg(F.min("spelling").alias("spelling"))
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Model score and plain word score of each text, with counts of its tokens.
 
@@ -338,54 +377,60 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_words, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     tokens = n_words + ends
     limit = max(tokens / FREQUENT, LEAST_FREQUENT)
-    table = words.where(F.col("n") >= limit).orderBy("code").toArrow()
-    frequent, n = table["code"].to_numpy(), table["n"].to_numpy()
-    spelling = learn_automaton(corpus_counts(training, spelling_codes(frequent)))
     weight = max(different, 1)
     total = float(tokens + weight + 1)
-    end_score = float(np.log10((ends + 1) / total))
-    shared = docs.sparkSession.sparkContext.broadcast((spelling, frequent, np.log10(n / total), np.log10(n + 1.0)))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    spelling = broadcast(learn_automaton(corpus_counts(training, spelling_codes)))
+    words = written(words.join(word_spellings(training, spelling), "code"))
+    table = words.where(F.col("n") >= limit).orderBy("code").toArrow()
+    shared = broadcast(tuple(table[c].to_numpy() for c in ("code", "n", "spelling")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, frequent, word_scores, word_logs = shared.value
+        frequent, n, spellings = shared.value
         for batch in batches:
+            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
             for first, body, offsets in chunks(batch.column("text")):
                 size = len(offsets) - 1
-                starts, stops, at = word_spans(body, offsets)
-                word = word_hashes(body, starts, stops).view(np.int64)
+                text, word, times, starts, ends = text_words(body, offsets)
                 place, common = listed(word, frequent)
-                rare = ~common
-                text = np.repeat(np.arange(size), np.diff(at))
-                by_text = lambda chosen: np.bincount(text[chosen], minlength=size)
-                sum_of = lambda logs: np.bincount(text[common], weights=logs[place[common]], minlength=size).astype(float)
-                words_left = [pa.array(word[rare]), pa.array(spelling.score(*spelled(body, starts[rare], stops[rare])).astype(np.float32))]
-                left_at = pa.array(np.concatenate([[0], np.cumsum(by_text(rare))]), type=pa.int32())
-                lists = pa.ListArray.from_arrays(left_at, pa.StructArray.from_arrays(words_left, names=["code", "spelling"]))
+                at, rare = place[common], ~common
+                sum_of = lambda chosen, x: np.bincount(text[chosen], weights=x, minlength=size).astype(float)
+                by_spelling = np.log10(weight) + spellings[at].astype(float)
+                others = n[at] - np.where(held_out[first + text[common]], 0, times[common])
+                chance = np.where(others > 0, np.log10(np.maximum(others, 1) + 10.0**by_spelling), by_spelling)
+                _, one, back = np.unique(word[rare], return_index=True, return_inverse=True)
+                scores = spelling.value.score(*spelled(body, starts[rare][one], ends[rare][one]))[back].astype(np.float32)
+                words_left = [pa.array(word[rare]), pa.array(scores), pa.array(times[rare].astype(np.int32))]
+                left_at = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=size))]), type=pa.int32())
+                lists = pa.ListArray.from_arrays(left_at, pa.StructArray.from_arrays(words_left, names=["code", "spelling", "times"]))
                 ids = batch.slice(first, size)
+                every = np.ones(len(text), dtype=bool)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.column("doc_id"), ids.column("held_out"), pa.array(np.diff(at) + 1), pa.array(by_text(common)),
-                     pa.array(sum_of(word_logs)), lists, pa.array(sum_of(word_scores))],
+                    [ids.column("doc_id"), ids.column("held_out"), pa.array(sum_of(every, times).astype(np.int64) + 1),
+                     pa.array(sum_of(common, times[common]).astype(np.int64)), pa.array(sum_of(common, times[common] * np.log10(n[at] + 1.0))),
+                     lists, pa.array(sum_of(common, times[common] * chance))],
                     names=["doc_id", "held_out", "n_tokens", "known", "sum", "rare", "score"],
                 )
 
-    schema = "doc_id long, held_out boolean, n_tokens long, known long, sum double, rare array<struct<code:long,spelling:float>>, score double"
+    schema = "doc_id long, held_out boolean, n_tokens long, known long, sum double, rare array<struct<code:long,spelling:float,times:int>>, score double"
     scored = written(docs.mapInArrow(score, schema))
-    chance = (F.coalesce("n", F.lit(0)) + weight * F.pow(F.lit(10.0), "w.spelling")) / total
+    times, n = F.col("times"), F.coalesce("n", F.lit(0))
+    own = lambda x: F.when(F.col("held_out"), 0).otherwise(x)
+    by_spelling = float(np.log10(weight)) + F.col("spelling")
+    chance = F.when(n > own(times), F.log10(n - own(times) + F.pow(F.lit(10.0), by_spelling))).otherwise(by_spelling)
     seldom = (
-        scored.select("doc_id", F.explode("rare").alias("w"))
-        .join(words.where(F.col("n") < limit), F.col("w.code") == F.col("code"), "left")
+        scored.select("doc_id", "held_out", F.inline("rare"))
+        .join(words.where(F.col("n") < limit).select("code", "n"), "code", "left")
         .groupBy("doc_id")
-        .agg(F.count("n").alias("known_rare"), F.sum(F.log10(F.col("n") + 1)).alias("sum_rare"), F.sum(F.log10(chance)).alias("score_rare"))
+        .agg(F.sum(F.when(F.col("n") > 0, times)).alias("known_rare"), F.sum(times * F.log10(n + 1)).alias("sum_rare"), F.sum(times * chance).alias("score_rare"))
     )
-    rare_words = scored.where("not held_out").select(F.explode("rare").alias("w")).groupBy("w.code").agg(F.first("w.spelling").alias("spelling"))
-    chances = (
-        rare_words.alias("w").join(words, F.col("w.code") == words["code"]).select("w.code", chance.alias("chance"))
-        .unionAll(words.where(F.col("n") >= limit).select("code", F.col("n") / total))
-        .unionAll(docs.sparkSession.range(1).select(F.lit(TEXT_END).cast("long"), F.lit((ends + 1) / total)))
+    chances = words.select("code", ((F.col("n") + F.pow(F.lit(10.0), by_spelling)) / total).alias("chance")).unionAll(
+        docs.sparkSession.range(1).select(F.lit(TEXT_END).cast("long"), F.lit((ends + 1) / total))
     )
-    contexts = context_scores(docs, training, written(chances), limit)
+    contexts = context_scores(docs, written(chances), limit)
     denominator = float(np.log10(tokens + different + (ends > 0) + 1))
     none = lambda c: F.coalesce(F.col(c), F.lit(0))
+    end_score = F.log10(ends + 1 - own(F.lit(1))) - F.col("n_tokens") * F.log10(total - own(F.col("n_tokens")))
     return scored.drop("rare").join(seldom, "doc_id", "left").join(contexts, "doc_id").select(
         "doc_id",
         "held_out",

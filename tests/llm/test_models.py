@@ -47,19 +47,55 @@ def test_scores_follow_the_words_before(spark):
                 counts[1][tuple(line[k - 1 : k + 1])] += 1
                 counts[2][tuple(line[k - 2 : k + 1])] += 1
     total = sum(counts[0].values()) + len(counts[0])
+    docs = spark.createDataFrame([document(i, " ".join(words)) for i, words in rows], DOCUMENT)
+    training = docs.where("crc32(cast(cast(doc_id as string) as binary)) % 7 != 2")
+    spelling = language_model.learn_automaton(language_model.corpus_counts(training, language_model.spelling_codes))
+    letters = np.arange(8)
+    by_spelling = dict(zip("abcdefgh", 10 ** spelling.score(*language_model.spelled(np.frombuffer(b"abcdefgh", np.uint8), letters, letters + 1)), strict=True))
+    spelled = lambda word: (len(counts[0]) - 1) * by_spelling[word] if word in by_spelling else 1
+
+    def after(context: tuple) -> list[int]:
+        return [n for g, n in counts[len(context)].items() if g[:-1] == context]
 
     def chance(gram: tuple) -> float:
         if len(gram) == 1:
-            return (counts[0][gram] + (gram == ("$",))) / total
-        after = [n for g, n in counts[len(gram) - 1].items() if g[:-1] == gram[:-1]]
-        return (counts[len(gram) - 1][gram] + len(after) * chance(gram[1:])) / (sum(after) + len(after)) if after else chance(gram[1:])
-
-    docs = spark.createDataFrame([document(i, " ".join(words)) for i, words in rows], DOCUMENT)
-    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+            return (counts[0][gram] + spelled(gram[0])) / total
+        seen = after(gram[:-1])
+        return (counts[len(gram) - 1][gram] + len(seen) * chance(gram[1:])) / (sum(seen) + len(seen)) if seen else chance(gram[1:])
+
+    def without_itself(line: list[str]) -> float:
+        """The score of a text that was learned from, by the counts of all others."""
+        own = Counter(tuple(line[k - size : k + 1]) for size in range(3) for k in range(2, len(line)))
+        own_contexts = Counter(tuple(line[k - size : k]) for size in (1, 2) for k in range(2, len(line)))
+        score = 0.0
+        for k in range(2, len(line)):
+            word = tuple(line[k : k + 1])
+            score += math.log10((counts[0][word] - own[word] + spelled(*word)) / (total - len(line) + 2))
+            for size in (1, 2):
+                gram = tuple(line[k - size : k + 1])
+                seen = after(gram[:-1])
+                score += math.log10(1 + (counts[size][gram] - own[gram]) / (len(seen) * chance(gram[1:])))
+                score -= math.log10(1 + (sum(seen) - own_contexts[gram[:-1]]) / len(seen))
+        return score
+
+    found = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    means = {True: [], False: []}
     for i, words in rows:
         line = ["^", "^", *words, "$"]
-        assert math.isclose(found[i], sum(math.log10(chance(tuple(line[k - 2 : k + 1]))) for k in range(2, len(line))), rel_tol=1e-6)
-    assert found[0] > found[1000] + 1
+        held_out = found[i].held_out
+        want = sum(math.log10(chance(tuple(line[k - 2 : k + 1]))) for k in range(2, len(line))) if held_out else without_itself(line)
+        assert math.isclose(found[i].score, want, rel_tol=1e-5)
+        means[held_out].append(found[i].score)
+    assert abs(np.mean(means[True]) - np.mean(means[False])) < 0.05 * abs(np.mean(means[True]))
+    assert found[0].score > found[1000].score + 1
+
+
+def test_long_unknown_words_lower_the_score(spark):
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows = [document(i, prose(i, 50)) for i in range(100) if i not in held_out]
+    rows += [document(held_out[0], "x" * 100_000), document(held_out[1], "x")]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert found[held_out[0]] < found[held_out[1]] - 1000
 
 
 def test_automaton_is_a_distribution():
