@@ -95,7 +95,8 @@ class DomainClassifier:
 def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DomainClassifier:
     """A classifier fitted on a random sample of at most `most` labelled documents.
 
-    Tasks find the features of the sample; the driver gets their numbers, 4 bytes each, and no text.
+    Tasks find the features of the sample, and one task fits the classifier to them, 4 bytes each.
+    The driver gets the common features and their weights alone.
     """
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
     known = labels.select(F.col("doc_id"), domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"])
@@ -129,13 +130,23 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
             yield pa.RecordBatch.from_arrays([batch.column("domain"), lists], names=["domain", "features"])
 
-    table = marked.mapInArrow(numbered, "domain int, features array<int>").toArrow()
-    table = table.take(np.random.default_rng(0).permutation(len(table)))
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [b for b in batches if len(b)]
+        if not filled:
+            return
+        table = pa.Table.from_batches(filled)
+        table = table.take(np.random.default_rng(0).permutation(len(table))).combine_chunks()
+        lists = table["features"].combine_chunks()
+        row = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        model = DomainClassifier()
+        model.fit(shared.value, row, lists.flatten().to_numpy(), table["domain"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.ravel()])], names=["weights"])
+
+    sample = marked.mapInArrow(numbered, "domain int, features array<int>")
+    weights = sample.repartition(1).mapInArrow(fitted, "weights array<double>").toArrow()["weights"].combine_chunks()
     model = DomainClassifier()
-    lengths = [pc.list_value_length(c).to_numpy(zero_copy_only=False) for c in table["features"].chunks]
-    row = np.repeat(np.arange(len(table), dtype=np.int32), np.concatenate([np.zeros(0, dtype=np.int32), *lengths]))
-    column = np.concatenate([np.zeros(0, dtype=np.int32), *(c.flatten().to_numpy() for c in table["features"].chunks)])
-    model.fit(features, row, column, table["domain"].to_numpy())
+    if len(weights):
+        model.features, model.weights = features, weights.flatten().to_numpy().reshape(-1, len(DOMAINS))
     return model
 
 
