@@ -1,13 +1,15 @@
 """Products whose viewers overlap most, to choose what to show next.
 
 Visitors are dealt into buckets of bounded size.  A task counts the pairs of products seen by
-the visitors of one bucket and passes on one sum a pair, so neither pairs of single
-visitors nor the visitors of a popular product ever come together in one place.
+the visitors of one bucket and passes on sums of pairs, so neither pairs of single
+visitors nor the visitors of a popular product ever come together in one place.  Products
+go by numbers in byte order until the related ones are chosen.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +25,54 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RELATED = 10
 #: Views, one a visitor and product, that a bucket holds on average.
-BUCKET_VIEWS = 200_000
-#: Different pairs that a task counts before it adds them up.
-HELD_PAIRS = 2_000_000
+BUCKET_VIEWS = 500_000
+#: Pairs that a task collects before it adds them up, and different pairs that it holds before it passes them on.
+HELD_PAIRS = 4_000_000
 
 
-def common_viewers(views: pa.Table) -> pa.Table:
-    """How many of a bucket's visitors saw each pair of products; the first one is the smaller in byte order."""
-    names, product = np.unique(views["product"].to_numpy(), return_inverse=True)
-    _, visitor = np.unique(views["visitor"].to_numpy(), return_inverse=True)
+def common_viewers(views: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a bucket's visitors saw each pair of products, the smaller number first.
+
+    A pair may come several times, each time with a part of its visitors.
+    """
+    batches = list(views)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    ids, product = np.unique(table["id"].to_numpy(), return_inverse=True)
+    visitor = table["visitor"].combine_chunks().dictionary_encode().indices.to_numpy()
     order = np.lexsort((product, visitor))
     product, visitor = product[order].astype(np.int64), visitor[order]
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    pairs, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    fresh: list[np.ndarray] = []
+
+    def added_up() -> tuple[np.ndarray, np.ndarray]:
+        pair, n = np.unique(np.concatenate(fresh), return_counts=True)
+        fresh.clear()
+        both, at = np.unique(np.concatenate([pairs, pair]), return_inverse=True)
+        return both, np.bincount(at, weights=np.concatenate([times, n])).astype(np.int64)
 
-    def add_up() -> None:
-        pair, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-        found[:] = [(pair, np.bincount(at, weights=np.concatenate([n for _, n in found])).astype(np.int64))]
+    def rows() -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(pairs), 100_000):
+            pair = pairs[at : at + 100_000]
+            columns = ids[pair // len(ids)], ids[pair % len(ids)], times[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "other", "common_viewers"])
 
     # Rows that lie `apart` from each other and share a visitor are a pair; each visitor's products are in order.
     first = np.arange(len(product))
     apart = 1
     while len(first := first[first + apart < len(product)]):
         first = first[visitor[first] == visitor[first + apart]]
-        found.append(np.unique(product[first] * len(names) + product[first + apart], return_counts=True))
-        if sum(len(p) for p, _ in found) > HELD_PAIRS:
-            add_up()
+        fresh.append(product[first] * len(ids) + product[first + apart])
+        if sum(map(len, fresh)) > HELD_PAIRS:
+            pairs, times = added_up()
+            if len(pairs) > HELD_PAIRS:
+                yield from rows()
+                pairs, times = pairs[:0], times[:0]
         apart += 1
-    if found:
-        add_up()
-    pair, n = found[0] if found else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
-    count = max(len(names), 1)
-    text = lambda numbers: pa.array(names[numbers].tolist(), type=pa.string())
-    return pa.table({"product": text(pair // count), "related_product": text(pair % count), "common_viewers": pa.array(n)})
+    if fresh:
+        pairs, times = added_up()
+    yield from rows()
 
 
 def related_products(archive: DataFrame, most: int = RELATED, bucket_views: int = BUCKET_VIEWS) -> DataFrame:
@@ -65,24 +83,33 @@ def related_products(archive: DataFrame, most: int = RELATED, bucket_views: int
     """
     seen = archive.where((F.col("action") == "page_view") & (F.col("visitor") != ""))
     views = held(seen.select(strip_line_ending(F.col("product")).alias("product"), "visitor").distinct())
-    viewers = views.groupBy("product").agg(F.count(F.lit(1)).alias("viewers"))
+    counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("viewers"))
+    products = held(counts.orderBy("product").withColumn("id", F.monotonically_increasing_id()))
     buckets = 1 + views.count() // bucket_views
     pairs = held(
-        views.groupBy(F.pmod(F.xxhash64("visitor"), F.lit(buckets)).alias("bucket"))
-        .applyInArrow(common_viewers, "product string, related_product string, common_viewers long")
-        .groupBy("product", "related_product")
+        views.join(products, "product")
+        .select("visitor", "id")
+        .repartition(buckets, "visitor")
+        .mapInArrow(common_viewers, "id long, other long, common_viewers long")
+        .groupBy("id", "other")
         .agg(F.sum("common_viewers").alias("common_viewers"))
     )
-    swapped = pairs.select(F.col("related_product").alias("product"), F.col("product").alias("related_product"), "common_viewers")
-    other = viewers.select(F.col("product").alias("related_product"), F.col("viewers").alias("other_viewers"))
-    both = pairs.unionByName(swapped).join(viewers, "product").join(other, "related_product")
+    swapped = pairs.select(F.col("other").alias("id"), F.col("id").alias("other"), "common_viewers")
+    viewers = products.select("id", "viewers")
+    other = products.select(F.col("id").alias("other"), F.col("viewers").alias("other_viewers"))
     similarity = F.col("common_viewers") / (F.col("viewers") + F.col("other_viewers") - F.col("common_viewers"))
-    best_first = Window.partitionBy("product").orderBy(F.desc("similarity"), "related_product")
-    return (
-        both.withColumn("similarity", similarity)
+    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+    best = (
+        pairs.unionByName(swapped)
+        .join(viewers, "id")
+        .join(other, "other")
+        .withColumn("similarity", similarity)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= most)
-        .select("product", "rank", "related_product", "common_viewers", "similarity")
+    )
+    related = products.select(F.col("id").alias("other"), F.col("product").alias("related_product"))
+    return (
+        best.drop("viewers").join(products, "id").join(related, "other").select("product", "rank", "related_product", "common_viewers", "similarity")
     )
 
 
