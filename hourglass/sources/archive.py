@@ -181,19 +181,22 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_folders(archive_path: str, affected: DataFrame, repaired: DataFrame, staging: str) -> int:
-    """Replace the ``affected`` folders of an archive by the ``repaired`` rows; return how many there are.
-
-    ``affected`` has one row per folder, and ``repaired`` all rows that these shall hold.
-    They are written to ``staging``, a new folder, before any file is replaced, so a failed
-    run can be repeated.  All other folders and files stay as they are.  A folder that
-    keeps no row gets an empty file.
+def replace_folders(
+    spark: SparkSession, archive_path: str, archive: DataFrame, affected: DataFrame, repair: Callable[[DataFrame], DataFrame], staging: str
+) -> int:
+    """Replace the ``affected`` folders of an archive by their repaired rows; return how many there are.
+
+    ``affected`` has one row per folder, and ``repair`` gets all rows that these hold.
+    The list of folders goes to every task, so the archive is read where it lies and only
+    repaired rows are shuffled.  They are written to ``staging``, a new folder, before any
+    file is replaced, so a failed run can be repeated.  All other folders and files stay as
+    they are.  A folder that keeps no row gets an empty file.
     """
-    spark = repaired.sparkSession
     folder = affected.columns
     affected.write.mode("errorifexists").parquet(f"{staging}/folders")
-    repaired.write.mode("errorifexists").parquet(f"{staging}/rows")
     folders = spark.read.schema(affected.schema).parquet(f"{staging}/folders")
+    repaired = repair(archive.join(F.broadcast(folders), folder, "left_semi"))
+    repaired.write.mode("errorifexists").parquet(f"{staging}/rows")
     rows = spark.read.schema(repaired.schema).parquet(f"{staging}/rows")
     (
         _folder_clustered(rows, TARGET_ROWS_PER_FILE)
@@ -218,8 +221,8 @@ def repair_products_in_place(spark: SparkSession, archive_path: str, staging: st
     archive = read_segments(spark, archive_path)
     folder = _folders(archive)
     affected = archive.where(F.col("product").endswith("\n")).select(*folder).distinct()
-    repaired = archive.join(affected, folder, "left_semi").withColumn("product", strip_line_ending(F.col("product")))
-    return replace_folders(archive_path, affected, repaired, staging)
+    repair = lambda rows: rows.withColumn("product", strip_line_ending(F.col("product")))
+    return replace_folders(spark, archive_path, archive, affected, repair, staging)
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -251,7 +254,7 @@ def remove_copies_in_place(spark: SparkSession, archive_path: str, staging: str)
     if extra:
         copied = copied.withColumn(SEGMENT, F.explode(SEGMENT))
     affected = copied.select(*folder).distinct()
-    return replace_folders(archive_path, affected, without_copies(archive.join(affected, folder, "left_semi")), staging)
+    return replace_folders(spark, archive_path, archive, affected, without_copies, staging)
 
 
 def erase_visitors(spark: SparkSession, archive_path: str, visitors: Sequence[str], staging: str, offsets_path: str) -> int:
@@ -266,7 +269,7 @@ def erase_visitors(spark: SparkSession, archive_path: str, visitors: Sequence[st
     record_offsets(archive, offsets_path, f"erasure-{uuid.uuid4().hex}", 0)
     named = F.coalesce(F.col("visitor").isin(*visitors), F.lit(False)) if visitors else F.lit(False)
     affected = archive.where(named).select(*folder).distinct()
-    return replace_folders(archive_path, affected, archive.join(affected, folder, "left_semi").where(~named), staging)
+    return replace_folders(spark, archive_path, archive, affected, lambda rows: rows.where(~named), staging)
 
 
 def rows_digest(rows: DataFrame) -> tuple:

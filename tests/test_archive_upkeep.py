@@ -134,3 +134,24 @@ def test_erased_visitors_do_not_come_back(spark, scratch):
     unchanged = files(path)
     assert arc.erase_visitors(spark, path, names, f"{scratch}/staging2", f"{scratch}/offsets") == 0
     assert files(path) == unchanged and offsets(spark, scratch) == {(0, 4), (1, 5)}
+
+
+def test_repairs_read_the_archive_where_it_lies(spark, scratch):
+    """The list of affected folders goes to the archive's rows; these are not shuffled to meet it."""
+    path, plans = f"{scratch}/archive", []
+    arc.write_archive(archive_table(spark, tables_dir("sf0.001")), path)
+    archive = arc.read_segments(spark, path)
+    affected = archive.where("product like 'T%'").select("topic", "kafkaPartition", "timestamp_hour").distinct()
+
+    def repair(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    before, threshold = rows(archive), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert arc.replace_folders(spark, path, archive, affected, repair, f"{scratch}/staging") > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+    assert rows(read_archive(spark, path)) == before
