@@ -155,3 +155,15 @@ def test_repairs_read_the_archive_where_it_lies(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
     assert rows(read_archive(spark, path)) == before
+
+
+def test_small_folders_are_dealt_to_many_tasks(spark, scratch):
+    """400 folders of one row beside a large one, all made up for the test: no task writes most of the files."""
+    values = {"timestamp_hour": F.greatest(F.col("id") - 3600, F.lit(0)) * HOUR, "kafkaPartition": F.lit(0), "fromOffset": F.col("id"), "untilOffset": F.col("id") + 1}
+    columns = [values.get(f.name, F.lit("x")).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields]
+    made = spark.range(0, 4001, 1, 4).select(*columns)
+    arc.write_archive(made, f"{scratch}/archive")
+    written = [f.split("/part-")[1][:5] for f in files(f"{scratch}/archive")]
+    assert max(map(written.count, written)) < 100
+    assert len(glob.glob(f"{scratch}/archive/*/*/timestamp_hour=0/*.parquet")) > 1
+    assert rows(read_archive(spark, f"{scratch}/archive")) == rows(made)
