@@ -108,8 +108,10 @@ def segment_writer(
         query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
         segment = f"{query}-{batch_id}"
         part = F.floor(F.col("fromOffset") / target_rows_per_file)
+        # With a fixed count, small partitions are not merged: they may hold many folders, each a file to write.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            batch.repartition(*[F.col(c) for c in ARCHIVE_PARTITION_COLUMNS], part)
+            batch.repartition(tasks, *ARCHIVE_PARTITION_COLUMNS, part)
             .withColumn(SEGMENT, F.lit(segment))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -167,3 +167,10 @@ def test_small_folders_are_dealt_to_many_tasks(spark, scratch):
     assert max(map(written.count, written)) < 100
     assert len(glob.glob(f"{scratch}/archive/*/*/timestamp_hour=0/*.parquet")) > 1
     assert rows(read_archive(spark, f"{scratch}/archive")) == rows(made)
+
+
+def test_streamed_folders_are_dealt_to_many_tasks(spark, scratch):
+    write_log(spark, f"{scratch}/log", [(0, k, line((10 + k) * HOUR, "page_view", "a"), 0) for k in range(60)])
+    stream_archive(spark, f"{scratch}/log", scratch)
+    written = [f.rsplit("/part-", 1)[1][:5] for f in files(f"{scratch}/archive")]
+    assert len(written) == 60 and max(map(written.count, written)) < 30
