@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,18 @@ def test_retried_batch_replaces_its_own_rows(spark, scratch, monkeypatch):
     assert offsets(spark, scratch) == {(0, 10), (1, 11)}
 
 
+def test_only_many_rows_cut_a_folder_of_a_micro_batch(spark, scratch):
+    """Gaps between log positions leave one file; more rows than one file should hold give several."""
+    log = f"{scratch}/log"
+    write_log(spark, log, [(0, k * 10_000_000, line(10 * HOUR, "page_view", f"p{k}"), 0) for k in range(20)])
+    want = rows(to_archive_rows(parse_envelopes(spark.read.schema(ENVELOPE_SCHEMA).parquet(log))))
+    for name, sink in (("one", arc.start_archive_sink), ("several", partial(arc.start_archive_sink, target_rows_per_file=5))):
+        stream_archive(spark, log, f"{scratch}/{name}", sink=sink)
+        assert rows(read_archive(spark, f"{scratch}/{name}/archive")) == want
+        assert offsets(spark, f"{scratch}/{name}") == {(0, 190_000_001)}
+    assert len(files(f"{scratch}/one/archive")) == 1 < len(files(f"{scratch}/several/archive"))
+
+
 def test_copies_across_segments_go_in_place(spark, scratch):
     """Two queries that archive the same log leave copies in two segments; one of each stays."""
     log = f"{scratch}/log"
