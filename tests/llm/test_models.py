@@ -7,11 +7,13 @@ import random
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from hourglass.llm import html_text, language_model, mixing, neighbours
+from hourglass.session import checkpoint_root
 from tests.llm.conftest import DOCUMENT, document, prose
 
 
@@ -98,6 +100,16 @@ def test_long_unknown_words_lower_the_score(spark):
     assert found[held_out[0]] < found[held_out[1]] - 1000
 
 
+def test_words_met_once_in_a_row_are_not_stored(spark):
+    r = np.random.default_rng(7)
+    rows = [document(i, " ".join(f"w{w}" for w in r.integers(0, 3000, 200))) for i in range(1000)]
+    docs = spark.createDataFrame(rows, DOCUMENT).repartition(4)
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    assert language_model.score_texts(docs).count() == 1000
+    assert stored() - before < 12 * 200_000
+
+
 def test_automaton_is_a_distribution():
     stream, first = language_model.spelled(np.frombuffer(b"abcabdabc", np.uint8), np.array([0, 3, 6]), np.array([3, 6, 9]))
     codes = language_model.grams(stream, first)
